@@ -79,3 +79,17 @@ def scoring_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_applications_job(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled application file with declared types and the employment placeholder nulled."""
     return training_spine(spark, folder)
+
+
+def card_balance_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applicant, the trend of total card balance over the months before the application."""
+    from riskweave.operators.history_signals import balance_trend_slope
+
+    return balance_trend_slope(load_table(spark, folder, "credit_card_balance"))
+
+
+def decayed_late_payment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applicant, a late-payment rate that favours recent instalments."""
+    from riskweave.operators.history_signals import decayed_late_rate
+
+    return decayed_late_rate(load_table(spark, folder, "installments_payments"))

@@ -41,3 +41,15 @@ def feature_table_sql(spine: str) -> str:
         "SELECT s.* REPLACE (CASE WHEN s.DAYS_EMPLOYED = 365243 THEN NULL ELSE s.DAYS_EMPLOYED END "
         f"AS DAYS_EMPLOYED), {cols}\nFROM {spine} s\n{joins}"
     )
+
+
+def raw_profile_sql(name: str) -> str:
+    """A profile statement over all eight raw tables, with the shared value and type views inlined."""
+    body = "\n".join(line for line in reference_sql(name).splitlines() if not line.startswith("--")).strip()
+    head = (
+        f"WITH raw_values AS (\n{reference_sql('raw_table_values')}\n),\n"
+        f"raw_columns AS (\n{reference_sql('raw_table_columns')}\n)"
+    )
+    if body.upper().startswith("WITH "):
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"
