@@ -14,8 +14,8 @@ import os
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,38 +75,24 @@ def fit_logistic(
     penalize_intercept: bool = False,
     label: str = LABEL,
     weight: str = WEIGHT,
-    max_iter: int = 1000,
-    tol: float = 1e-12,
+    max_iter: int = 100,
+    tol: float = 1e-10,
 ) -> LinearEquation:
-    """Minimise sum_i w_i logloss_i + ||b||^2 / (2C) (the intercept too when penalised).
-
-    Spark's objective is the weighted mean loss plus regParam/2 ||b||^2, so
-    regParam = 1 / (C * sum_w) with standardisation off gives the same minimiser.
-    A penalised intercept is fitted as an appended constant feature; because
-    Spark ignores zero-variance features, half the rows (chosen by their row
-    hash) have their vector negated and their label flipped, which leaves the
-    objective unchanged and gives the constant feature variance.
+    """Minimise sum_i w_i logloss_i + ||b||^2 / (2C), the intercept penalised too when asked.
+
+    Solved by distributed Newton steps (see `riskweave.operators.newton`):
+    the same minimiser as Spark's `LogisticRegression` with
+    regParam = 1 / (C * sum_w) and standardisation off, but reached in a
+    dozen passes instead of hundreds of L-BFGS iterations.
     """
-    sum_w = df.agg(F.sum(weight)).first()[0] or 0.0
-    reg = 1.0 / (C * sum_w) if sum_w > 0 else 0.0
-    if not penalize_intercept:
-        lr = LogisticRegression(
-            featuresCol=FEATURES, labelCol="__y", weightCol=weight, regParam=reg, elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-        )
-        m = lr.fit(df.select(F.col(FEATURES), F.col(label).cast("double").alias("__y"), F.col(weight)))
-        return LinearEquation([float(x) for x in m.coefficients.toArray()], float(m.intercept))
-    flip = (F.xxhash64(vector_to_array(F.col(FEATURES)), F.col(label)) % 2) == 0
-    arr = F.concat(vector_to_array(F.col(FEATURES)), F.array(F.lit(1.0)))
-    signed = F.when(flip, F.transform(arr, lambda x: -x)).otherwise(arr)
-    y = F.when(flip, F.lit(1.0) - F.col(label).cast("double")).otherwise(F.col(label).cast("double"))
-    data = df.select(array_to_vector(signed).alias(FEATURES), y.alias("__y"), F.col(weight))
-    lr = LogisticRegression(
-        featuresCol=FEATURES, labelCol="__y", weightCol=weight, regParam=reg, elasticNetParam=0.0,
-        standardization=False, fitIntercept=False, maxIter=max_iter, tol=tol,
-    )
-    coef = [float(x) for x in lr.fit(data).coefficients.toArray()]
-    return LinearEquation(coef[:-1], coef[-1])
+    from riskweave.operators.newton import newton_logistic
+
+    data = df.select(FEATURES, label, weight).persist()
+    try:
+        coef, intercept = newton_logistic(data, FEATURES, label, weight, 1.0 / C, penalize_intercept, max_iter, tol)
+    finally:
+        data.unpersist()
+    return LinearEquation([float(x) for x in coef], intercept)
 
 
 # --- tree node tables ---------------------------------------------------------------------
