@@ -1,0 +1,251 @@
+"""End-to-end jobs: train and save a bundle, batch scoring, model comparison, cross-validation,
+explanation reports, the audit sample and recursive feature elimination."""
+
+from __future__ import annotations
+
+import hashlib
+import os
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskweave.operators import explain as ex
+from riskweave.operators.history_features import feature_table
+from riskweave.operators.metrics import auc_value
+from riskweave.operators.models import (
+    FEATURES,
+    LABEL,
+    BoostedModel,
+    PiecewiseModel,
+    fit_logistic,
+    impurity_importances,
+)
+from riskweave.operators.sampling import exact_sample, stratified_folds
+from riskweave.plans.bundle import Bundle, check_model_type
+from riskweave.plans.inputs import history_tables, scoring_spine, training_spine
+from riskweave.plans.materialize import written
+from riskweave.plans.modeling import KEY, ModelingData, assemble, fit_preprocessing, prepare
+from riskweave.plans.training import fit_boosted_model, fit_logistic_model, fit_model, fit_piecewise_model, weighted
+from riskweave.session import checkpoint_root, work_folder
+
+AUDIT_SAMPLE_ROWS = 50_000
+SHAP_SAMPLE_ROWS = 10_000
+RFE_TARGET = 250
+RFE_STEP = 0.1
+RFE_C = 0.1
+SEED = 42
+
+
+# --- reports by model type ----------------------------------------------------------------
+
+
+def interpretability_reports(spark: SparkSession, md: ModelingData, bundle: Bundle) -> dict[str, DataFrame]:
+    """The report set for the model type: Shapley summary, coefficients, or segment importances and leaves."""
+    m = bundle.model
+    names = bundle.selected
+    if isinstance(m, BoostedModel):
+        sample = exact_sample(md.design, KEY, SHAP_SAMPLE_ROWS, SEED)
+        shap = ex.tree_shap(sample, m, names)
+        importance = ex.rank_by_magnitude(
+            shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap")), "mean_abs_shap"
+        )
+        return {"global_shap_importance": importance}
+    if isinstance(m, PiecewiseModel):
+        imp = impurity_importances(m.nodes, names)
+        top = sorted(((f, v) for f, v in imp.items() if v > 0), key=lambda x: (-x[1], x[0]))[:15]
+        importances = spark.createDataFrame(
+            [(f, v, i) for i, (f, v) in enumerate(top, 1)], "feature string, importance double, rank int"
+        )
+        rows = [(lf, f, float(c)) for lf, eq in sorted(m.leaves.items()) for f, c in zip(names, eq.coefficients)]
+        leaf_coef = ex.rank_by_magnitude(
+            spark.createDataFrame(rows, "leaf int, feature string, coefficient double"), "coefficient", ["leaf"]
+        )
+        first_two = sorted(m.leaves)[:2]
+        reports = {"segment_tree_importances": importances, "segment_coefficient_report": leaf_coef}
+        if len(first_two) == 2:
+            both = leaf_coef.where(F.col("leaf").isin(first_two))
+            top5 = both.where(F.col("rank") <= 5).select("feature").distinct()
+            reports["leaf_comparison"] = both.join(top5, "feature", "left_semi").select(
+                F.concat(F.lit("Leaf "), F.col("leaf").cast("string")).alias("segment"), "feature", "coefficient"
+            )
+        return reports
+    coef = ex.rank_by_magnitude(ex.coefficient_table(spark, names, m, with_intercept=False), "coefficient")
+    return {"logistic_coefficient_report": coef}
+
+
+def interpretability_reports_job(spark: SparkSession, folder: str, model_type: str = "logistic") -> DataFrame:
+    """All reports for the model type in one long table (report, rank, feature, value)."""
+    md = prepare(spark, folder)
+    bundle = fit_model(md, model_type)
+    parts = []
+    for name, df in interpretability_reports(spark, md, bundle).items():
+        value = next(c for c in ("mean_abs_shap", "importance", "coefficient") if c in df.columns)
+        seg = F.col("segment") if "segment" in df.columns else (
+            F.concat(F.lit("Leaf "), F.col("leaf").cast("string")) if "leaf" in df.columns else F.lit(None).cast("string")
+        )
+        rank = F.col("rank") if "rank" in df.columns else F.lit(None).cast("int")
+        parts.append(
+            df.select(F.lit(name).alias("report"), seg.alias("segment"), rank.alias("rank"), "feature", F.col(value).alias("value"))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- training and batch scoring -----------------------------------------------------------
+
+
+def train_default_model(
+    spark: SparkSession, folder: str, model_type: str = "boosted", output: str | None = None, use_woe: bool = False
+) -> tuple[DataFrame, str]:
+    """Features, stratified holdout, preprocessing fitted on the training part, the model, reports, bundle.
+
+    Returns the validation rows (key, label, probability) and the output folder,
+    which holds `bundle/`, `reports/<name>/` (headed CSV) and `validation/`.
+    """
+    check_model_type(model_type)
+    output = output or work_folder(spark, "training")
+    md = prepare(spark, folder, use_woe=use_woe)
+    bundle = fit_model(md, model_type)
+    bundle.save(spark, os.path.join(output, "bundle"))
+    for name, report in interpretability_reports(spark, md, bundle).items():
+        report.coalesce(1).write.option("header", True).csv(os.path.join(output, "reports", name))
+    scored = bundle.score_design(md.valid(), extra=(LABEL,)).select(KEY, LABEL, "probability")
+    scored.write.parquet(os.path.join(output, "validation"))
+    return spark.read.parquet(os.path.join(output, "validation")), output
+
+
+def train_default_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """End-to-end training of the default boosted model; validation probabilities."""
+    return train_default_model(spark, folder, "boosted")[0]
+
+
+def batch_score(spark: SparkSession, folder: str, bundle_path: str, output: str) -> DataFrame:
+    """Score every applicant of the test file with a saved bundle and write a headed CSV (SK_ID_CURR, TARGET)."""
+    bundle = Bundle.load(spark, bundle_path)
+    features = feature_table(scoring_spine(spark, folder), history_tables(spark, folder))
+    scores = bundle.score(features).select(KEY, F.col("probability").alias("TARGET"))
+    scores.write.option("header", True).csv(output)
+    return spark.read.schema("SK_ID_CURR bigint, TARGET double").option("header", True).csv(output)
+
+
+def batch_score_test_applicants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a logistic bundle, then score the test applicants from the saved bundle."""
+    _, out = train_default_model(spark, folder, "logistic")
+    return batch_score(spark, folder, os.path.join(out, "bundle"), work_folder(spark, "submission"))
+
+
+def model_bundle_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores before saving and after reloading the bundle in a new session."""
+    md = prepare(spark, folder)
+    bundle = fit_model(md, "logistic")
+    before = bundle.score(md.features).select(KEY, F.col("probability").alias("probability_saved"))
+    path = work_folder(spark, "bundle")
+    bundle.save(spark, path)
+    fresh = spark.newSession()
+    reloaded = Bundle.load(fresh, path)
+    after = reloaded.score(fresh.read.parquet(*md.features.inputFiles())).select(
+        KEY, F.col("probability").alias("probability_reloaded")
+    )
+    return before.join(after, KEY)
+
+
+# --- comparison and cross-validation ------------------------------------------------------
+
+
+def compare_three_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic, boosted and piecewise models on one weight-of-evidence split: validation AUC each."""
+    md = prepare(spark, folder, use_woe=True)
+    train, valid = md.train(), md.valid()
+    logistic = fit_logistic_model(train)
+    results = []
+    for name, model in (
+        ("logistic", logistic),
+        ("boosted", fit_boosted_model(md.design)),
+        ("piecewise", fit_piecewise_model(train, fallback=logistic)),
+    ):
+        bundle = Bundle(name, md.feature_filter, md.preprocessor, md.names, model)
+        auc = auc_value(bundle.score_design(valid, extra=(LABEL,)), "probability", LABEL)
+        results.append((name, auc))
+    return spark.createDataFrame(results, "model string, validation_auc double")
+
+
+def cross_validated_auc_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """Stratified k-fold AUC of the logistic model; preprocessing and model fitted without the held-out fold."""
+    features = written(
+        stratified_folds(feature_table(training_spine(spark, folder), history_tables(spark, folder)), KEY, LABEL, folds, SEED),
+        "folds",
+    )
+    rows = []
+    for k in range(1, folds + 1):
+        fit_rows = features.where(F.col("fold") != k)
+        ff, pre = fit_preprocessing(fit_rows)
+        design = assemble(ff.transform(features), pre, extra=("fold",)).persist()
+        eq = fit_logistic_model(design.where(F.col("fold") != k))
+        bundle = Bundle("logistic", ff, pre, pre.feature_names, eq)
+        held = bundle.score_design(design.where(F.col("fold") == k), extra=(LABEL,))
+        stats = held.agg(F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("positives")).first()
+        rows.append((k, int(stats["rows"]), int(stats["positives"] or 0), auc_value(held, "probability", LABEL)))
+        design.unpersist()
+    return spark.createDataFrame(rows, "fold int, rows bigint, positives bigint, auc double")
+
+
+# --- audit sample -------------------------------------------------------------------------
+
+
+def audit_sample(spark: SparkSession, folder: str, path: str, rows: int = AUDIT_SAMPLE_ROWS) -> DataFrame:
+    """A fixed seeded sample of the labelled feature table, written once and reused on restart."""
+    try:
+        existing = spark.read.parquet(path)
+        existing.schema  # the sample exists
+        return existing
+    except Exception as err:  # the sample does not exist yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    features = feature_table(training_spine(spark, folder), history_tables(spark, folder))
+    exact_sample(features, KEY, rows, SEED).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def audit_sample_cache_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit sample for this input folder, kept under the checkpoint root."""
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return audit_sample(spark, folder, os.path.join(checkpoint_root(spark), f"audit-sample-{tag}"))
+
+
+# --- recursive feature elimination --------------------------------------------------------
+
+
+def recursive_feature_elimination(
+    train: DataFrame, names: list[str], target: int = RFE_TARGET, step: float = RFE_STEP, C: float = RFE_C
+) -> dict[str, int]:
+    """Ranking per design feature: 1 for the kept ones, 2 for the last dropped, and so on."""
+    data = weighted(train).select(vector_to_array(F.col(FEATURES)).alias("__x"), LABEL, "__weight").persist()
+    per_round = max(1, int(step * len(names)))
+    active = list(range(len(names)))
+    dropped_rounds: list[list[int]] = []
+    while len(active) > target:
+        sliced = data.select(
+            array_to_vector(F.array(*[F.col("__x")[i] for i in active])).alias(FEATURES), LABEL, "__weight"
+        )
+        coef = fit_logistic(sliced, C=C).coefficients
+        n_drop = min(per_round, len(active) - target)
+        order = sorted(range(len(active)), key=lambda j: (abs(coef[j]), names[active[j]]))
+        drop = {active[j] for j in order[:n_drop]}
+        dropped_rounds.append(sorted(drop))
+        active = [i for i in active if i not in drop]
+    data.unpersist()
+    ranking = {names[i]: 1 for i in active}
+    for r, idx in enumerate(reversed(dropped_rounds), start=2):
+        for i in idx:
+            ranking[names[i]] = r
+    return ranking
+
+
+def recursive_feature_elimination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rankings of the design columns when shrinking to 250 by repeated balanced logistic fits."""
+    md = prepare(spark, folder)
+    ranking = recursive_feature_elimination(md.train(), md.names)
+    return spark.createDataFrame(sorted(ranking.items()), "feature string, ranking int")

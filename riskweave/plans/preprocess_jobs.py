@@ -94,3 +94,13 @@ def design_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled applicant's model inputs, one row per (applicant, feature)."""
     features, _, pre = _fitted(spark, folder)
     return pp.to_long(pre.transform(features, keep=(KEY,)), pre.feature_names)
+
+
+def numeric_woe_binning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decile weight-of-evidence bins of every kept numeric feature, with information values."""
+    from riskweave.operators.binning import numeric_woe_bins
+
+    features = _features(spark, folder)
+    ff = pp.fit_feature_filter(features)
+    numeric, _ = pp.feature_types(features, ff.kept(features))
+    return numeric_woe_bins(features, numeric, LABEL)
