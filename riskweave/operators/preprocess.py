@@ -321,3 +321,29 @@ def to_long(design: DataFrame, features: list[str], key: str = KEY) -> DataFrame
         key,
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), _c(f).alias("value")) for f in features])).alias("e"),
     ).select(key, "e.feature", "e.value")
+
+
+class Preprocessor:
+    """Estimator form of the preprocessing: `fit` learns the drop list and statistics, `transform` applies them.
+
+    Calling `transform` before `fit` raises.
+    """
+
+    def __init__(self, use_woe: bool = False, key: str = KEY, label: str = LABEL, quantile_method: str = "auto"):
+        self.use_woe = use_woe
+        self.key = key
+        self.label = label
+        self.quantile_method = quantile_method
+        self.feature_filter: FeatureFilterModel | None = None
+        self.model: PreprocessorModel | None = None
+
+    def fit(self, df: DataFrame) -> Preprocessor:
+        self.feature_filter = fit_feature_filter(df, exclude=(self.key, self.label))
+        numeric, categorical = feature_types(df, self.feature_filter.kept(df, exclude=(self.key, self.label)))
+        self.model = fit_preprocessor(df, numeric, categorical, self.label, self.use_woe, self.quantile_method)
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        if self.model is None or self.feature_filter is None:
+            raise RuntimeError("the preprocessor must be fitted before it can transform rows")
+        return self.model.transform(self.feature_filter.transform(df), keep=(self.key, self.label))
