@@ -107,52 +107,95 @@ def _sample_kurtosis(n, g2):
     return ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
 
 
+def _long_numeric(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    """(table_name, column_name, x) for every non-null numeric value of every table."""
+    parts = []
+    for table, df in tables.items():
+        cols = numeric_columns(df)
+        if cols:
+            parts.append(
+                df.select(
+                    F.lit(table).alias("table_name"),
+                    F.explode(
+                        F.array(*[F.struct(F.lit(c).alias("k"), _c(c).cast("double").alias("x")) for c in cols])
+                    ).alias("e"),
+                ).select("table_name", F.col("e.k").alias("column_name"), F.col("e.x").alias("x"))
+            )
+    return _union(parts) if parts else None
+
+
+def _moments() -> list:
+    return [
+        F.count("x").alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.min("x").alias("mn"),
+        F.max("x").alias("mx"),
+        F.skewness("x").alias("g1"),
+        F.kurtosis("x").alias("g2"),
+    ]
+
+
+def _split_by_size(tables: Mapping[str, DataFrame], quantile_method: str):
+    """Tables whose quartiles come from one grouped `percentile`, and those that need brackets."""
+    from riskweave.operators.quantiles import SMALL_INPUT_ROWS
+
+    if quantile_method == "direct":
+        return dict(tables), {}
+    if quantile_method == "bracketed":
+        return {}, dict(tables)
+    small, large = {}, {}
+    for t, df in tables.items():
+        (small if df.count() <= SMALL_INPUT_ROWS else large)[t] = df
+    return small, large
+
+
+def column_statistics(tables: Mapping[str, DataFrame], quantile_method: str = "auto") -> dict:
+    """{(table, column): moments and quartiles} for every numeric column, in a fixed number of jobs.
+
+    Tables up to the size limit are unpivoted together and aggregated by
+    (table, column) in one job; larger ones use the bracketed quantiles.
+    """
+    small, large = _split_by_size(tables, quantile_method)
+    out: dict = {}
+    long = _long_numeric(small)
+    if long is not None:
+        for r in long.groupBy("table_name", "column_name").agg(
+            *_moments(), F.percentile("x", list(QUARTILES)).alias("q")
+        ).collect():
+            d = r.asDict()
+            q = d.pop("q") or [None, None, None]
+            d.update(zip(("q25", "q50", "q75"), q))
+            out[(r["table_name"], r["column_name"])] = d
+    for t, df in large.items():
+        cols = numeric_columns(df)
+        quart = exact_quantiles(df, cols, QUARTILES, method="bracketed")
+        for r in _long_numeric({t: df}).groupBy("table_name", "column_name").agg(*_moments()).collect():
+            d = r.asDict()
+            d.update({f"q{int(p * 100)}": quart[(r["column_name"], p)] for p in QUARTILES})
+            out[(t, r["column_name"])] = d
+    return out
+
+
 def numeric_summary_stats(
-    spark: SparkSession, tables: Mapping[str, DataFrame], quantile_method: str = "auto"
+    spark: SparkSession, tables: Mapping[str, DataFrame], quantile_method: str = "auto", stats: dict | None = None
 ) -> DataFrame:
     """Count, mean, sample std, extremes, quartiles, sample skewness and excess kurtosis per numeric column."""
+    stats = column_statistics(tables, quantile_method) if stats is None else stats
     rows = []
     for table, df in tables.items():
-        cols = numeric_columns(df)
-        if not cols:
-            continue
-        aggs = []
-        for i, c in enumerate(cols):
-            x = _c(c).cast("double")
-            aggs += [
-                F.count(x).alias(f"n{i}"),
-                F.avg(x).alias(f"mean{i}"),
-                F.stddev_samp(x).alias(f"std{i}"),
-                F.min(x).alias(f"min{i}"),
-                F.max(x).alias(f"max{i}"),
-                F.skewness(x).alias(f"g1_{i}"),
-                F.kurtosis(x).alias(f"g2_{i}"),
-            ]
-        stats = df.agg(*aggs).first()
-        quart = exact_quantiles(df, cols, QUARTILES, method=quantile_method)
-        for i, c in enumerate(cols):
-            n = stats[f"n{i}"]
+        for c in numeric_columns(df):
+            st = stats.get((table, c))
+            n = st["n"] if st else 0
             if n == 0:
                 rows.append((table, c, 0, None, None, None, None, None, None, None, None, None))
                 continue
-            constant = stats[f"min{i}"] == stats[f"max{i}"]
-            skew = 0.0 if constant and n >= 3 else _sample_skew(n, stats[f"g1_{i}"])
-            kurt = 0.0 if constant and n >= 4 else _sample_kurtosis(n, stats[f"g2_{i}"])
+            constant = st["mn"] == st["mx"]
+            skew = 0.0 if constant and n >= 3 else _sample_skew(n, st["g1"])
+            kurt = 0.0 if constant and n >= 4 else _sample_kurtosis(n, st["g2"])
             rows.append(
-                (
-                    table,
-                    c,
-                    n,
-                    stats[f"mean{i}"],
-                    stats[f"std{i}"] if n >= 2 else None,
-                    stats[f"min{i}"],
-                    quart[(c, 0.25)],
-                    quart[(c, 0.5)],
-                    quart[(c, 0.75)],
-                    stats[f"max{i}"],
-                    skew,
-                    kurt,
-                )
+                (table, c, n, st["mean"], st["std"] if n >= 2 else None, st["mn"], st["q25"], st["q50"], st["q75"],
+                 st["mx"], skew, kurt)
             )
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
@@ -214,13 +257,44 @@ def _histogram_one(table: str, df: DataFrame, columns: list[str], bins: int) ->
 
 
 def numeric_histogram(tables: Mapping[str, DataFrame], bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width bin counts (zero bins included) for every numeric column; the maximum falls in the last bin."""
-    parts = []
-    for table, df in tables.items():
-        part = _histogram_one(table, df, numeric_columns(df), bins)
-        if part is not None:
-            parts.append(part)
-    return _union(parts)
+    """Equal-width bin counts (zero bins included) for every numeric column; the maximum falls in the last bin.
+
+    Two jobs for all tables together: the ranges, then the bin counts.
+    """
+    long = _long_numeric(tables)
+    spark = next(iter(tables.values())).sparkSession
+    empty = spark.createDataFrame(
+        [], "table_name string, column_name string, bin int, lower double, upper double, count bigint"
+    )
+    if long is None:
+        return empty
+    specs = []
+    for r in long.groupBy("table_name", "column_name").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect():
+        lo, hi = r["lo"], r["hi"]
+        if lo is None:
+            continue
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        specs.append((r["table_name"], r["column_name"], lo, (hi - lo) / bins))
+    if not specs:
+        return empty
+    ranges = spark.createDataFrame(specs, "table_name string, column_name string, lo double, width double")
+    # One row per numeric column: a small, bounded broadcast.
+    binned = long.where(F.col("x").isNotNull()).join(F.broadcast(ranges), ["table_name", "column_name"]).select(
+        "table_name",
+        "column_name",
+        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")) + 1, F.lit(bins)).cast("int").alias("bin"),
+    )
+    counts = binned.groupBy("table_name", "column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = ranges.select("table_name", "column_name", "lo", "width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.join(counts, ["table_name", "column_name", "bin"], "left").select(
+        "table_name",
+        "column_name",
+        "bin",
+        (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
+        (F.col("lo") + F.col("bin") * F.col("width")).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+    )
 
 
 def category_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -251,37 +325,38 @@ BOX_SCHEMA = (
 )
 
 
-def boxplot_summary(spark: SparkSession, tables: Mapping[str, DataFrame], quantile_method: str = "auto") -> DataFrame:
+def boxplot_summary(
+    spark: SparkSession, tables: Mapping[str, DataFrame], quantile_method: str = "auto", stats: dict | None = None
+) -> DataFrame:
     """Quartiles, whiskers at the last values inside 1.5 IQR of the box, and outlier counts."""
-    rows = []
-    for table, df in tables.items():
-        cols = numeric_columns(df)
-        if not cols:
-            continue
-        quart = exact_quantiles(df, cols, QUARTILES, method=quantile_method)
-        present = [c for c in cols if quart[(c, 0.5)] is not None]
-        if not present:
-            continue
-        fences = {}
-        aggs = []
-        for i, c in enumerate(present):
-            q1, q3 = quart[(c, 0.25)], quart[(c, 0.75)]
-            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-            fences[c] = (lo, hi)
-            x = _c(c).cast("double")
-            aggs += [
-                F.min(F.when(x >= F.lit(lo), x)).alias(f"lw{i}"),
-                F.max(F.when(x <= F.lit(hi), x)).alias(f"uw{i}"),
-                F.count_if(x < F.lit(lo)).alias(f"lo{i}"),
-                F.count_if(x > F.lit(hi)).alias(f"hi{i}"),
-            ]
-        stats = df.agg(*aggs).first()
-        for i, c in enumerate(present):
-            q1, q2, q3 = quart[(c, 0.25)], quart[(c, 0.5)], quart[(c, 0.75)]
-            rows.append(
-                (table, c, q1, q2, q3, q3 - q1, stats[f"lw{i}"], stats[f"uw{i}"], stats[f"lo{i}"], stats[f"hi{i}"])
-            )
-    return spark.createDataFrame(rows, BOX_SCHEMA)
+    stats = column_statistics(tables, quantile_method) if stats is None else stats
+    fences = []
+    for (t, c), st in stats.items():
+        if st["n"] and st["q25"] is not None:
+            q1, q3 = st["q25"], st["q75"]
+            fences.append((t, c, q1, st["q50"], q3, q3 - q1, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
+    if not fences:
+        return spark.createDataFrame([], BOX_SCHEMA)
+    fence_df = spark.createDataFrame(
+        fences, "table_name string, column_name string, q1 double, median double, q3 double, iqr double, lf double, hf double"
+    )
+    x = F.col("x")
+    # One row per numeric column: a small, bounded broadcast.
+    counted = (
+        _long_numeric(tables)
+        .join(F.broadcast(fence_df.select("table_name", "column_name", "lf", "hf")), ["table_name", "column_name"])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.min(F.when(x >= F.col("lf"), x)).alias("lower_whisker"),
+            F.max(F.when(x <= F.col("hf"), x)).alias("upper_whisker"),
+            F.count_if(x < F.col("lf")).alias("low_outliers"),
+            F.count_if(x > F.col("hf")).alias("high_outliers"),
+        )
+    )
+    return fence_df.join(counted, ["table_name", "column_name"]).select(
+        "table_name", "column_name", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
+        "low_outliers", "high_outliers",
+    )
 
 
 def approximate_quartiles(tables: Mapping[str, DataFrame], accuracy: int = 10000) -> DataFrame:

@@ -114,6 +114,7 @@ def profile_input_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     statistics, each as text so that one table can hold them all.
     """
     tables = _all(spark, folder)
+    stats = profile.column_statistics(tables)
 
     def longify(df: DataFrame, report: str, item_cols: list[str], value_cols: list[str]) -> DataFrame:
         items = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in item_cols]) if item_cols else F.lit("")
@@ -129,7 +130,7 @@ def profile_input_tables_job(spark: SparkSession, folder: str) -> DataFrame:
         longify(profile.column_type_summary(spark, tables), "column_types", [], ["data_type", "kind", "position"]),
         longify(profile.missing_value_report(tables), "missing_values", [], ["missing", "percentage", "rank"]),
         longify(
-            profile.numeric_summary_stats(spark, tables),
+            profile.numeric_summary_stats(spark, tables, stats=stats),
             "numeric_stats",
             [],
             ["count", "mean", "std", "min", "q25", "q50", "q75", "max", "skew", "kurtosis"],
@@ -137,7 +138,7 @@ def profile_input_tables_job(spark: SparkSession, folder: str) -> DataFrame:
         longify(profile.class_balance(tables["application_train"]), "target_balance", ["TARGET"], ["rows", "share"]),
         longify(profile.category_value_counts(tables), "category_counts", ["value"], ["count", "rank"]),
         longify(
-            profile.boxplot_summary(spark, tables),
+            profile.boxplot_summary(spark, tables, stats=stats),
             "box_summary",
             [],
             ["q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "low_outliers", "high_outliers"],
