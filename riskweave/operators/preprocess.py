@@ -218,13 +218,13 @@ def fit_preprocessor(
     """
     first = df.agg(
         F.count(F.lit(1)).alias("__n"),
-        *[F.count_if(_c(c).isNull()).alias(f"z{i}") for i, c in enumerate(numeric)],
         *([F.sum(F.col(label)).alias("__pos")] if use_woe else []),
     ).first()
     n = first["__n"]
-    null_counts = {c: int(first[f"z{i}"]) for i, c in enumerate(numeric)}
-    med = exact_quantiles(df, numeric, [0.5], method=quantile_method, rows=n)
+    present: dict[str, int] = {}
+    med = exact_quantiles(df, numeric, [0.5], method=quantile_method, rows=n, counts=present)
     medians = {c: med[(c, 0.5)] for c in numeric}
+    null_counts = {c: n - present.get(c, 0) for c in numeric}
 
     imputed = df.select(
         *[F.coalesce(_c(c).cast("double"), F.lit(medians[c]).cast("double")).alias(c) for c in numeric]

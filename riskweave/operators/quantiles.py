@@ -38,17 +38,26 @@ def _interp_targets(n: int, p: float) -> tuple[int, int, float]:
     return k0, k1, pos - k0
 
 
-def _percentile_direct(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict:
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"n{i}"))
-        aggs.append(F.percentile(F.col(f"`{c}`").cast("double"), list(probs)).alias(f"q{i}"))
-    row = df.agg(*aggs).first()
+def _percentile_direct(df: DataFrame, columns: Sequence[str], probs: Sequence[float], counts: dict | None = None) -> dict:
+    """Spark's exact `percentile`, grouped by column over unpivoted (column, value) pairs.
+
+    One small aggregation whatever the width, instead of one wide object
+    aggregate with a buffer per column.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{c}`").cast("double").alias("x")) for i, c in enumerate(columns)])
+        ).alias("e")
+    ).select("e.i", "e.x")
+    rows = long.groupBy("i").agg(F.count("x").alias("n"), F.percentile("x", list(probs)).alias("q")).collect()
+    got = {r["i"]: r for r in rows}
     out = {}
     for i, c in enumerate(columns):
-        qs = row[f"q{i}"]
+        r = got.get(i)
+        if counts is not None:
+            counts[c] = 0 if r is None else int(r["n"])
         for j, p in enumerate(probs):
-            out[(c, p)] = None if row[f"n{i}"] == 0 or qs is None else float(qs[j])
+            out[(c, p)] = None if r is None or r["n"] == 0 or r["q"] is None else float(r["q"][j])
     return out
 
 
@@ -58,12 +67,14 @@ def exact_quantiles(
     probs: Sequence[float],
     method: str = "auto",
     rows: int | None = None,
+    counts: dict | None = None,
 ) -> dict[tuple[str, float], float | None]:
     """Exact quantiles (position p*(n-1), linear interpolation) of non-null values.
 
     Returns {(column, p): value}; None for a column without non-null values.
     `method` is 'direct' (Spark `percentile`), 'bracketed', or 'auto', which
-    picks by the row count.
+    picks by the row count. When `counts` is given, it receives each
+    column's non-null count.
     """
     columns = list(columns)
     probs = list(probs)
@@ -73,11 +84,11 @@ def exact_quantiles(
         rows = df.count() if rows is None else rows
         method = "direct" if rows <= SMALL_INPUT_ROWS else "bracketed"
     if method == "direct":
-        return _percentile_direct(df, columns, probs)
-    return _bracketed(df, columns, probs)
+        return _percentile_direct(df, columns, probs, counts)
+    return _bracketed(df, columns, probs, counts)
 
 
-def _bracketed(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
+def _bracketed(df: DataFrame, columns: list[str], probs: list[float], counts: dict | None = None) -> dict:
     eps = 1.0 / ACCURACY
     delta = 3 * eps
     bracket_probs = sorted({max(0.0, p - delta) for p in probs} | {min(1.0, p + delta) for p in probs})
@@ -94,6 +105,8 @@ def _bracketed(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
     out: dict[tuple[str, float], float | None] = {}
     for i, c in enumerate(columns):
         n = first[f"n{i}"]
+        if counts is not None:
+            counts[c] = int(n)
         if n == 0:
             for p in probs:
                 out[(c, p)] = None

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame
 from riskweave.session import work_folder
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet below the checkpoint root and return the re-read table."""
+def written(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
+    """Write `df` as Parquet below the checkpoint root and return the re-read table.
+
+    The table is spread over as many files as the cluster has cores (or
+    `files`), so the CPU-heavy work that reads it back (unpivoted statistics,
+    Newton passes, Shapley values) uses every core even when the table is small.
+    """
     spark = df.sparkSession
     path = work_folder(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    n = files or spark.sparkContext.defaultParallelism
+    df.repartition(n).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -46,9 +46,13 @@ class ModelingData:
 
 
 def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The training feature table with the seeded 15% stratified holdout flag, written once."""
-    features = feature_table(training_spine(spark, folder), history_tables(spark, folder))
-    return written(stratified_split(features, KEY, LABEL, VALIDATION_SHARE, SEED), "features")
+    """The training feature table with the seeded 15% stratified holdout flag, written once.
+
+    The holdout is drawn on the application spine, whose rows are exactly the
+    feature table's, so the history rollups run once, for the written table.
+    """
+    spine = stratified_split(training_spine(spark, folder), KEY, LABEL, VALIDATION_SHARE, SEED)
+    return written(feature_table(spine, history_tables(spark, folder)), "features")
 
 
 def fit_preprocessing(rows: DataFrame, use_woe: bool = False) -> tuple[pp.FeatureFilterModel, pp.PreprocessorModel]:
@@ -71,9 +75,46 @@ def assemble(df: DataFrame, pre: pp.PreprocessorModel, extra: tuple[str, ...] =
     return assembler.transform(renamed).select(*keep, "features")
 
 
-def prepare(spark: SparkSession, folder: str, use_woe: bool = False, fit_on_all: bool = False) -> ModelingData:
-    features = labelled_features(spark, folder)
+# Written modelling tables of this application, by input snapshot and options.
+_PREPARED: dict[tuple, ModelingData] = {}
+_FEATURES: dict[tuple, DataFrame] = {}
+
+
+def _snapshot(spark: SparkSession, folder: str) -> tuple:
+    """The input files behind a folder's tables, so that reuse stops when the inputs change."""
+    from riskweave.plans.inputs import history_tables as tables
+
+    files = []
+    for df in [training_spine(spark, folder), *tables(spark, folder).values()]:
+        files.extend(sorted(df.inputFiles()))
+    return (spark.sparkContext.applicationId, folder, tuple(files))
+
+
+def labelled_features_reused(spark: SparkSession, folder: str) -> DataFrame:
+    """`labelled_features`, written once per input snapshot in this application and then re-read."""
+    key = _snapshot(spark, folder)
+    if key not in _FEATURES:
+        _FEATURES[key] = labelled_features(spark, folder)
+    return _FEATURES[key]
+
+
+def prepare(
+    spark: SparkSession, folder: str, use_woe: bool = False, fit_on_all: bool = False, reuse: bool = True
+) -> ModelingData:
+    """Features with the holdout flag, fitted preprocessing and the written design table.
+
+    With `reuse`, jobs of the same application over the same input files
+    share the written feature and design tables instead of rebuilding them,
+    as a team would reuse a nightly feature table.
+    """
+    key = (_snapshot(spark, folder), use_woe, fit_on_all) if reuse else None
+    if key is not None and key in _PREPARED:
+        return _PREPARED[key]
+    features = labelled_features_reused(spark, folder) if reuse else labelled_features(spark, folder)
     fit_rows = features if fit_on_all else features.where(~F.col("is_validation"))
     ff, pre = fit_preprocessing(fit_rows, use_woe)
     design = written(assemble(features, pre), "design")
-    return ModelingData(features, ff, pre, design)
+    md = ModelingData(features, ff, pre, design)
+    if key is not None:
+        _PREPARED[key] = md
+    return md

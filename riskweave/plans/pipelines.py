@@ -174,10 +174,8 @@ def compare_three_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validated_auc_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Stratified k-fold AUC of the logistic model; preprocessing and model fitted without the held-out fold."""
-    features = written(
-        stratified_folds(feature_table(training_spine(spark, folder), history_tables(spark, folder)), KEY, LABEL, folds, SEED),
-        "folds",
-    )
+    spine = stratified_folds(training_spine(spark, folder), KEY, LABEL, folds, SEED)
+    features = written(feature_table(spine, history_tables(spark, folder)), "folds")
     rows = []
     for k in range(1, folds + 1):
         fit_rows = features.where(F.col("fold") != k)

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import preprocess as pp
-from riskweave.operators.history_features import feature_table
 from riskweave.operators.sampling import stratified_split
-from riskweave.plans.inputs import history_tables, training_spine
-from riskweave.plans.materialize import written
-from riskweave.plans.modeling import KEY, LABEL, SEED, VALIDATION_SHARE, fit_preprocessing
+from riskweave.plans.inputs import training_spine
+from riskweave.plans.modeling import KEY, LABEL, SEED, VALIDATION_SHARE, fit_preprocessing, labelled_features_reused
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return written(feature_table(training_spine(spark, folder), history_tables(spark, folder)), "features")
+    """The training feature table (written once per input snapshot), without the holdout flag."""
+    return labelled_features_reused(spark, folder).drop("is_validation")
 
 
 def _fitted(spark: SparkSession, folder: str, use_woe: bool = False):
