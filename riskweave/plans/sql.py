@@ -53,3 +53,13 @@ def raw_profile_sql(name: str) -> str:
     if body.upper().startswith("WITH "):
         return f"{head},\n{body[5:]}"
     return f"{head}\n{body}"
+
+
+def training_fit_sql(name: str) -> str:
+    """A preprocessing statement over the training feature table, with the shared fit views inlined."""
+    body = "\n".join(line for line in reference_sql(name).splitlines() if not line.startswith("--")).strip()
+    shared = "\n".join(line for line in reference_sql("training_columns").splitlines() if not line.startswith("--"))
+    head = f"WITH ft AS (\n{feature_table_sql('application_train')}\n),\n{shared}"
+    if body.upper().startswith("WITH "):
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"
