@@ -153,11 +153,14 @@ def tree_shap_batch(x: np.ndarray, trees: list[list[Node]], scales: list[float],
     return phi, base
 
 
-def tree_shap(design: DataFrame, model: BoostedModel, names: list[str], key: str = KEY) -> DataFrame:
+def tree_shap(
+    design: DataFrame, model: BoostedModel, names: list[str], key: str = KEY, with_values: bool = False
+) -> DataFrame:
     """(key, feature, shap, base_value) for every applicant and design feature, in log-odds.
 
     Runs on Arrow batches: each task evaluates its rows against the (small)
-    kept trees, which travel with the function.
+    kept trees, which travel with the function. With `with_values`, each row
+    also carries the feature's design value as `scaled_value`.
     """
     trees = model.trees[: model.rounds]
     scales = [2.0 * w for w in model.weights[: model.rounds]]
@@ -170,17 +173,19 @@ def tree_shap(design: DataFrame, model: BoostedModel, names: list[str], key: str
                 continue
             x = np.stack(pdf["x"].to_numpy())
             phi, base = tree_shap_batch(x, trees, scales, n_features)
-            yield pd.DataFrame(
-                {
-                    key: np.repeat(pdf[key].to_numpy(), n_features),
-                    "feature": np.tile(names_arr, len(pdf)),
-                    "shap": phi.reshape(-1),
-                    "base_value": base,
-                }
-            )
+            out = {
+                key: np.repeat(pdf[key].to_numpy(), n_features),
+                "feature": np.tile(names_arr, len(pdf)),
+                "shap": phi.reshape(-1),
+                "base_value": base,
+            }
+            if with_values:
+                out["scaled_value"] = x.reshape(-1)
+            yield pd.DataFrame(out)
 
     src = design.select(key, vector_to_array(F.col(FEATURES)).alias("x"))
-    return src.mapInPandas(run, f"{key} long, feature string, shap double, base_value double")
+    schema = f"{key} long, feature string, shap double, base_value double"
+    return src.mapInPandas(run, schema + (", scaled_value double" if with_values else ""))
 
 
 def boosted_log_odds(design: DataFrame, model: BoostedModel, key: str = KEY, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -1,10 +1,10 @@
 """Penalised weighted logistic regression by distributed Newton steps.
 
 Each step is one pass over the data: every task accumulates its rows'
-gradient, Hessian and loss with NumPy on Arrow batches, the partial sums are
-added up by a grouped aggregation over fixed-size blocks (so no single task
-receives every partial matrix), and the driver solves one (p+1) x (p+1)
-system. The objective is strongly convex, so a dozen steps reach machine
+gradient, Hessian and loss with NumPy on Arrow batches; the partial sums are
+added up on the driver when their total size is small, and otherwise by a
+grouped aggregation over fixed-size blocks (so no single task receives every
+partial matrix); the driver solves one (p+1) x (p+1) system. The objective is strongly convex, so a dozen steps reach machine
 precision where first-order solvers stall on unscaled design columns.
 """
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 16384
+# Partial sums up to this many bytes in total are added up on the driver; larger ones by Spark.
+DRIVER_SUM_BYTES = 64 << 20
 
 
 @F.pandas_udf("array<double>")
@@ -52,8 +54,14 @@ def _pass(data: DataFrame, beta: np.ndarray, need_hessian: bool) -> tuple[float,
         )
 
     partial = data.mapInPandas(run, "block int, values array<double>")
-    summed = partial.groupBy("block").agg(_sum_arrays("values").alias("values")).collect()
-    flat = np.concatenate([np.array(r["values"]) for r in sorted(summed, key=lambda r: r["block"])])
+    if data.rdd.getNumPartitions() * size * 8 <= DRIVER_SUM_BYTES:
+        flat = np.zeros(size)
+        for r in partial.collect():
+            start = r["block"] * BLOCK
+            flat[start : start + len(r["values"])] += np.asarray(r["values"])
+    else:
+        summed = partial.groupBy("block").agg(_sum_arrays("values").alias("values")).collect()
+        flat = np.concatenate([np.array(r["values"]) for r in sorted(summed, key=lambda r: r["block"])])
     loss, grad = flat[0], flat[1 : 1 + k]
     hess = flat[1 + k :].reshape(k, k) if need_hessian else None
     return float(loss), grad, hess

@@ -360,37 +360,22 @@ def boxplot_summary(
 
 
 def approximate_quartiles(tables: Mapping[str, DataFrame], accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles (rank error at most n / accuracy) and exact counts, in one pass per table."""
-    parts = []
-    for table, df in tables.items():
-        cols = numeric_columns(df)
-        if not cols:
-            continue
-        agg = df.agg(
-            *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(cols)],
-            *[F.percentile_approx(_c(c).cast("double"), list(QUARTILES), accuracy).alias(f"q{i}") for i, c in enumerate(cols)],
-        )
-        long = agg.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"q{i}").alias("q"))
-                        for i, c in enumerate(cols)
-                    ]
-                )
-            ).alias("e")
-        ).where(F.col("e.count") > 0)
-        parts.append(
-            long.select(
-                F.lit(table).alias("table_name"),
-                F.col("e.column_name").alias("column_name"),
-                F.col("e.count").alias("count"),
-                F.col("e.q")[0].alias("q25"),
-                F.col("e.q")[1].alias("q50"),
-                F.col("e.q")[2].alias("q75"),
-            )
+    """Approximate quartiles (rank error at most n / accuracy) and exact counts of every numeric column.
+
+    One mergeable sketch per (table, column), all tables in one job.
+    """
+    long = _long_numeric(tables)
+    spark = next(iter(tables.values())).sparkSession
+    if long is None:
+        return spark.createDataFrame(
+            [], "table_name string, column_name string, count bigint, q25 double, q50 double, q75 double"
         )
-    return _union(parts)
+    agg = long.groupBy("table_name", "column_name").agg(
+        F.count("x").alias("count"), F.percentile_approx("x", list(QUARTILES), accuracy).alias("q")
+    )
+    return agg.where(F.col("count") > 0).select(
+        "table_name", "column_name", "count", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
+    )
 
 
 def class_balance(df: DataFrame, label: str = "TARGET") -> DataFrame:

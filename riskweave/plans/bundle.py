@@ -60,7 +60,7 @@ class Bundle:
 
     def score_design(self, design: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         """(key, extras..., log_odds, probability) for assembled design rows."""
-        keep = [c for c in (KEY, *extra) if c in design.columns]
+        keep = [c for c in dict.fromkeys((KEY, *extra)) if c in design.columns]
         if isinstance(self.model, BoostedModel):
             return boosted_log_odds(design, self.model, KEY, tuple(c for c in keep if c != KEY))
         margin = self.model.margin(F.col(FEATURES))

@@ -23,7 +23,7 @@ from riskweave.operators.models import (
 from riskweave.operators.sampling import exact_sample
 from riskweave.plans.bundle import Bundle
 from riskweave.plans.modeling import KEY, ModelingData, prepare
-from riskweave.plans.training import fit_boosted_model, fit_logistic_model, fit_model, fit_piecewise_model
+from riskweave.plans.training import fit_model
 from riskweave.session import work_folder
 from riskweave.sources.tables import load_table
 
@@ -45,7 +45,7 @@ def class_balance_weights_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _logistic(spark, folder, use_woe=False):
     md = prepare(spark, folder, use_woe=use_woe)
-    return md, fit_logistic_model(md.train())
+    return md, fit_model(md, "logistic").model
 
 
 def logistic_default_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def linear_feature_impacts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _piecewise(spark, folder) -> tuple[ModelingData, PiecewiseModel]:
     md = prepare(spark, folder)
-    return md, fit_piecewise_model(md.train())
+    return md, fit_model(md, "piecewise").model
 
 
 def segment_tree_fit_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +184,7 @@ def segment_feature_impacts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _boosted(spark, folder) -> tuple[ModelingData, BoostedModel]:
     md = prepare(spark, folder)
-    return md, fit_boosted_model(md.design)
+    return md, fit_model(md, "boosted").model
 
 
 def boosted_tree_default_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,8 +231,8 @@ def score_labelled_applicants_job(spark: SparkSession, folder: str) -> DataFrame
     path = work_folder(spark, "bundle")
     bundle.save(spark, path)
     reloaded = Bundle.load(spark, path)
-    scored = reloaded.score(md.features, extra=("is_validation",))
-    return scored.join(md.features.select(KEY, LABEL), KEY).select(KEY, LABEL, "probability", "is_validation")
+    scored = reloaded.score(md.features, extra=(LABEL, "is_validation"))
+    return scored.select(KEY, LABEL, "probability", "is_validation")
 
 
 def holdout_roc_auc_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,10 +275,9 @@ def applicant_audit_job(spark: SparkSession, folder: str, model_type: str = "log
     scored = bundle.score_design(md.design, extra=(LABEL,))
     m = bundle.model
     if isinstance(m, BoostedModel):
-        impacts = ex.tree_shap(md.design, m, md.names).join(
-            ex.design_values(md.design, md.names),
-            [KEY, "feature"],
-        ).select(KEY, "feature", "scaled_value", F.lit(None).cast("double").alias("weight"), F.col("shap").alias("impact"))
+        impacts = ex.tree_shap(md.design, m, md.names, with_values=True).select(
+            KEY, "feature", "scaled_value", F.lit(None).cast("double").alias("weight"), F.col("shap").alias("impact")
+        )
         segment = F.lit(None).cast("int")
     elif isinstance(m, PiecewiseModel):
         impacts = ex.segment_impacts(md.design, md.names, m).drop("leaf")

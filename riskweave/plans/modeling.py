@@ -66,7 +66,7 @@ def fit_preprocessing(rows: DataFrame, use_woe: bool = False) -> tuple[pp.Featur
 
 def assemble(df: DataFrame, pre: pp.PreprocessorModel, extra: tuple[str, ...] = ("is_validation",)) -> DataFrame:
     """Key, label and extra columns, plus the design vector `features`."""
-    keep = tuple(c for c in (KEY, LABEL, *extra) if c in df.columns)
+    keep = tuple(c for c in dict.fromkeys((KEY, LABEL, *extra)) if c in df.columns)
     wide = pre.transform(df, keep=keep)
     names = pre.feature_names
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="error")

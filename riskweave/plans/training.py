@@ -131,14 +131,25 @@ def fit_boosted_model(
     return BoostedModel(trees, weights, best, n_features, curve[:stop])
 
 
-def fit_model(md: ModelingData, model_type: str) -> Bundle:
+# Models fitted in this application, by modelling data and model type: jobs that
+# report on one fitted model reuse it instead of refitting.
+_FITTED: dict[tuple, object] = {}
+
+
+def fit_model(md: ModelingData, model_type: str, reuse: bool = True) -> Bundle:
     """Fit the chosen model type on the training part of the modelling data."""
     check_model_type(model_type)
-    train = md.train()
-    if model_type == "logistic":
-        model = fit_logistic_model(train)
-    elif model_type == "piecewise":
-        model = fit_piecewise_model(train)
+    key = (id(md), model_type)
+    if reuse and key in _FITTED:
+        model = _FITTED[key]
     else:
-        model = fit_boosted_model(md.design)
+        train = md.train()
+        if model_type == "logistic":
+            model = fit_logistic_model(train)
+        elif model_type == "piecewise":
+            model = fit_piecewise_model(train)
+        else:
+            model = fit_boosted_model(md.design)
+        if reuse:
+            _FITTED[key] = model
     return Bundle(model_type, md.feature_filter, md.preprocessor, md.names, model)

@@ -178,3 +178,20 @@ def test_linear_equation_margin(spark):
     eq = LinearEquation([1.0, -2.0], 0.5)
     df = spark.createDataFrame([(Vectors.dense([3.0, 1.0]),)], ["features"])
     assert df.select(eq.margin(F.col("features"))).first()[0] == pytest.approx(1.5)
+
+
+def test_grouped_auc_matches_brute_force(spark):
+    from riskweave.operators.metrics import grouped_auc
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for g in range(4):
+        scores = np.round(rng.random(300), 2)
+        labels = (rng.random(300) < scores).astype(int)
+        rows += [(g, float(s), int(t)) for s, t in zip(scores, labels)]
+    df = spark.createDataFrame(rows, "g int, p double, y int")
+    got = {r["g"]: r["auc"] for r in grouped_auc(df, "g", "p", "y").collect()}
+    for g in range(4):
+        s = [r[1] for r in rows if r[0] == g]
+        t = [r[2] for r in rows if r[0] == g]
+        assert got[g] == pytest.approx(_brute_auc(s, t), abs=1e-12)

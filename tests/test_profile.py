@@ -59,3 +59,25 @@ def test_quantiles_of_small_cases(spark):
     for method in ("direct", "bracketed"):
         q = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], method=method)
         assert (q[("x", 0.25)], q[("x", 0.5)], q[("x", 0.75)]) == pytest.approx((2.25, 3.5, 8.5))
+
+
+def test_approximate_quartiles_are_close_ranks(spark, sf001):
+    import duckdb
+
+    df = pj.approximate_quartile_job(spark, sf001)
+    con = duckdb.connect()
+    for r in df.where("table_name = 'installments_payments'").collect():
+        values = sorted(
+            x[0]
+            for x in con.execute(
+                f"SELECT CAST({r['column_name']} AS DOUBLE) FROM '{sf001}/installments_payments.parquet' "
+                f"WHERE {r['column_name']} IS NOT NULL"
+            ).fetchall()
+        )
+        n = len(values)
+        assert r["count"] == n
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            assert q in values
+            lo = sum(1 for v in values if v < q)
+            hi = sum(1 for v in values if v <= q)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
