@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.operators import history_features as hf
 from riskweave.plans.inputs import history_tables, scoring_spine, training_spine
+from riskweave.plans.materialize import written
 from riskweave.sources.tables import clean_previous_application_days, load_table
 
 
@@ -67,13 +68,13 @@ def installment_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def applicant_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled applicants with all 96 history features."""
-    return hf.feature_table(training_spine(spark, folder), history_tables(spark, folder))
+    """Labelled applicants with all 96 history features, written for reuse by training, audit and profiling."""
+    return written(hf.feature_table(training_spine(spark, folder), history_tables(spark, folder)), "applicant-features")
 
 
 def scoring_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Applicants to score with the same 96 history features."""
-    return hf.feature_table(scoring_spine(spark, folder), history_tables(spark, folder))
+    """Applicants to score with the same 96 history features, written for the scoring job."""
+    return written(hf.feature_table(scoring_spine(spark, folder), history_tables(spark, folder)), "scoring-features")
 
 
 def load_applications_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskweave.operators import preprocess as pp
 from riskweave.operators.sampling import stratified_split
 from riskweave.plans.inputs import training_spine
+from riskweave.session import work_folder
 from riskweave.plans.modeling import KEY, LABEL, SEED, VALIDATION_SHARE, fit_preprocessing, labelled_features_reused
 
 
@@ -90,11 +91,20 @@ def feature_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def design_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every labelled applicant's model inputs, one row per (applicant, feature)."""
-    features, _, pre = _fitted(spark, folder)
+    """Every labelled applicant's model inputs, one row per (applicant, feature); the fitted state is saved."""
+    features, ff, pre = _fitted(spark, folder)
+    save_preprocessing(spark, ff, pre, work_folder(spark, "preprocessing"))
     return pp.to_long(pre.transform(features, keep=(KEY,)), pre.feature_names)
 
 
+def save_preprocessing(spark: SparkSession, ff: pp.FeatureFilterModel, pre: pp.PreprocessorModel, path: str) -> None:
+    """Write the drop list and fitted statistics as one JSON text file."""
+    import json
+
+    state = json.dumps({"drops": ff.drops, "preprocessor": json.loads(pre.to_json())})
+    spark.createDataFrame([(state,)], "value string").coalesce(1).write.text(path)
+
+
 def numeric_woe_binning_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decile weight-of-evidence bins of every kept numeric feature, with information values."""
     from riskweave.operators.binning import numeric_woe_bins

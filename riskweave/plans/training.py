@@ -35,7 +35,7 @@ SEGMENT_MIN_LEAF_ROWS = 270_000
 SEGMENT_DEPTH = 3
 BOOST_MAX_ROUNDS = 1000
 BOOST_PATIENCE = 50
-BOOST_FIRST_BUDGET = 150
+BOOST_FIRST_BUDGET = 200
 BOOST_RATE = 0.085
 BOOST_DEPTH = 3
 BOOST_FEATURE_FRACTION = 0.8
