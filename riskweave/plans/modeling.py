@@ -33,10 +33,11 @@ class ModelingData:
     feature_filter: pp.FeatureFilterModel
     preprocessor: pp.PreprocessorModel
     design: DataFrame  # KEY, LABEL, is_validation, features (vector), written
+    selected: list[str] | None = None  # design columns kept by feature selection, if any
 
     @property
     def names(self) -> list[str]:
-        return self.preprocessor.feature_names
+        return self.selected if self.selected is not None else self.preprocessor.feature_names
 
     def train(self) -> DataFrame:
         return self.design.where(~F.col("is_validation"))

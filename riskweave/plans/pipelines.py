@@ -98,16 +98,25 @@ def interpretability_reports_job(spark: SparkSession, folder: str, model_type: s
 
 
 def train_default_model(
-    spark: SparkSession, folder: str, model_type: str = "boosted", output: str | None = None, use_woe: bool = False
+    spark: SparkSession,
+    folder: str,
+    model_type: str = "boosted",
+    output: str | None = None,
+    use_woe: bool = False,
+    use_rfe: bool = False,
 ) -> tuple[DataFrame, str]:
     """Features, stratified holdout, preprocessing fitted on the training part, the model, reports, bundle.
 
-    Returns the validation rows (key, label, probability) and the output folder,
-    which holds `bundle/`, `reports/<name>/` (headed CSV) and `validation/`.
+    With `use_rfe`, the design is first shrunk by recursive feature
+    elimination and the bundle keeps the selected names. Returns the
+    validation rows (key, label, probability) and the output folder, which
+    holds `bundle/`, `reports/<name>/` (headed CSV) and `validation/`.
     """
     check_model_type(model_type)
     output = output or work_folder(spark, "training")
     md = prepare(spark, folder, use_woe=use_woe)
+    if use_rfe:
+        md = select_features(md, recursive_feature_elimination(md.train(), md.names))
     bundle = fit_model(md, model_type)
     bundle.save(spark, os.path.join(output, "bundle"))
     for name, report in interpretability_reports(spark, md, bundle).items():
@@ -117,6 +126,16 @@ def train_default_model(
     return spark.read.parquet(os.path.join(output, "validation")), output
 
 
+def select_features(md: ModelingData, ranking: dict[str, int]) -> ModelingData:
+    """Modelling data restricted to the design columns ranked 1, in design order."""
+    keep = [i for i, n in enumerate(md.names) if ranking.get(n) == 1]
+    arr = vector_to_array(F.col(FEATURES))
+    design = md.design.withColumn(FEATURES, array_to_vector(F.array(*[arr[i] for i in keep])))
+    narrowed = ModelingData(md.features, md.feature_filter, md.preprocessor, written(design, "selected-design"))
+    narrowed.selected = [md.names[i] for i in keep]
+    return narrowed
+
+
 def train_default_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end training of the default boosted model; validation probabilities."""
     return train_default_model(spark, folder, "boosted")[0]

@@ -218,3 +218,19 @@ def clean_previous_application_days(df: DataFrame) -> DataFrame:
 def client_ids(df: DataFrame, key: str = KEY) -> DataFrame:
     """Distinct applicant ids in ascending order, for lookups."""
     return df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key)
+
+
+def read_glossary_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a glossary text file as (line_no, line) in file order.
+
+    Line numbers increase with the file order (partition by partition), which
+    is all the glossary parsing needs: first and last appearances.
+    """
+    return spark.read.text(path).select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line")
+    )
+
+
+def select_applicants(df: DataFrame, ids: DataFrame, key: str = KEY) -> DataFrame:
+    """The rows of the given applicant ids (an id table); unknown ids give nothing."""
+    return df.join(ids.select(key).distinct(), key, "left_semi")

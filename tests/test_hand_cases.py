@@ -86,3 +86,11 @@ def test_bureau_rollup_and_merge_by_hand(spark):
     assert a2["BUREAU_BUREAU_BAL_MONTHS_BALANCE_SIZE_MEAN"] is None
     assert all(a3[c] is None for c in a3.asDict() if c != "SK_ID_CURR")
     assert len(a3.asDict()) == 35
+
+
+def test_select_applicants(spark):
+    from riskweave.sources.tables import select_applicants
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "SK_ID_CURR long, v string")
+    ids = spark.createDataFrame([(2,), (2,), (9,)], "SK_ID_CURR long")
+    assert [r["v"] for r in select_applicants(df, ids).collect()] == ["b"]
