@@ -185,13 +185,14 @@ def test_grouped_auc_matches_brute_force(spark):
 
     rng = np.random.default_rng(11)
     rows = []
-    for g in range(4):
-        scores = np.round(rng.random(300), 2)
-        labels = (rng.random(300) < scores).astype(int)
+    # enough distinct scores that every group spans several score ranges
+    for g in range(8):
+        scores = np.round(rng.random(3000), 4)
+        labels = (rng.random(3000) < scores).astype(int)
         rows += [(g, float(s), int(t)) for s, t in zip(scores, labels)]
-    df = spark.createDataFrame(rows, "g int, p double, y int")
+    df = spark.createDataFrame(rows, "g int, p double, y int").repartition(5)
     got = {r["g"]: r["auc"] for r in grouped_auc(df, "g", "p", "y").collect()}
-    for g in range(4):
+    for g in range(8):
         s = [r[1] for r in rows if r[0] == g]
         t = [r[2] for r in rows if r[0] == g]
         assert got[g] == pytest.approx(_brute_auc(s, t), abs=1e-12)
