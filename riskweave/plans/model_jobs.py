@@ -220,7 +220,11 @@ def global_shap_importance_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- scoring and evaluation ---------------------------------------------------------------
 
 
-def _fitted_bundle(spark, folder, model_type="logistic", use_woe=False) -> tuple[ModelingData, Bundle]:
+# The model type of the default bundle: boosted trees.
+DEFAULT_MODEL = "boosted"
+
+
+def _fitted_bundle(spark, folder, model_type=DEFAULT_MODEL, use_woe=False) -> tuple[ModelingData, Bundle]:
     md = prepare(spark, folder, use_woe=use_woe)
     return md, fit_model(md, model_type)
 
@@ -269,7 +273,7 @@ def top_risk_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.select(KEY, "rank", "feature", "impact", "direction", "description")
 
 
-def applicant_audit_job(spark: SparkSession, folder: str, model_type: str = "logistic", threshold: float = 0.5) -> DataFrame:
+def applicant_audit_job(spark: SparkSession, folder: str, model_type: str = DEFAULT_MODEL, threshold: float = 0.5) -> DataFrame:
     """Audit rows: score, decision, correctness, segment and the ten strongest drivers, written for lookups."""
     md, bundle = _fitted_bundle(spark, folder, model_type)
     scored = bundle.score_design(md.design, extra=(LABEL,))

@@ -151,15 +151,15 @@ def batch_score(spark: SparkSession, folder: str, bundle_path: str, output: str)
 
 
 def batch_score_test_applicants_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train a logistic bundle, then score the test applicants from the saved bundle."""
-    _, out = train_default_model(spark, folder, "logistic")
+    """Train and save the default bundle, then score the test applicants from the saved bundle."""
+    _, out = train_default_model(spark, folder)
     return batch_score(spark, folder, os.path.join(out, "bundle"), work_folder(spark, "submission"))
 
 
 def model_bundle_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scores before saving and after reloading the bundle in a new session."""
     md = prepare(spark, folder)
-    bundle = fit_model(md, "logistic")
+    bundle = fit_model(md, "boosted")
     before = bundle.score(md.features).select(KEY, F.col("probability").alias("probability_saved"))
     path = work_folder(spark, "bundle")
     bundle.save(spark, path)
