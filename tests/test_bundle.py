@@ -35,3 +35,16 @@ def test_unseen_levels_score(spark, sf001):
     odd = md.features.withColumn("NAME_INCOME_TYPE", F.lit("a level never seen in training"))
     scores = bundle.score(odd).select("probability").collect()
     assert all(0.0 <= r[0] <= 1.0 for r in scores)
+
+
+def test_shapley_values_add_up_to_log_odds(spark, sf001):
+    from riskweave.operators.explain import tree_shap
+
+    md = prepare(spark, sf001)
+    bundle = fit_model(md, "boosted")
+    shap = tree_shap(md.design, bundle.model, md.names)
+    sums = shap.groupBy(KEY).agg(F.sum("shap").alias("s"), F.first("base_value").alias("b"))
+    scores = bundle.score_design(md.design).select(KEY, "log_odds")
+    gaps = sums.join(scores, KEY).select(F.abs(F.col("b") + F.col("s") - F.col("log_odds")).alias("gap"))
+    assert gaps.count() == md.design.count()
+    assert gaps.agg(F.max("gap")).first()[0] <= 1e-6
