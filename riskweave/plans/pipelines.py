@@ -74,7 +74,7 @@ def interpretability_reports(spark: SparkSession, md: ModelingData, bundle: Bund
     return {"logistic_coefficient_report": coef}
 
 
-def interpretability_reports_job(spark: SparkSession, folder: str, model_type: str = "logistic") -> DataFrame:
+def interpretability_reports_job(spark: SparkSession, folder: str, model_type: str = "boosted") -> DataFrame:
     """All reports for the model type in one long table (report, rank, feature, value)."""
     md = prepare(spark, folder)
     bundle = fit_model(md, model_type)
@@ -192,7 +192,11 @@ def compare_three_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validated_auc_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
-    """Stratified k-fold AUC of the logistic model; preprocessing and model fitted without the held-out fold."""
+    """Stratified k-fold AUC of the logistic baseline; preprocessing and model fitted without the held-out fold.
+
+    The logistic baseline is the model whose variance across folds matters
+    for the comparison; each fold costs one preprocessing fit and one Newton fit.
+    """
     spine = stratified_folds(training_spine(spark, folder), KEY, LABEL, folds, SEED)
     features = written(feature_table(spine, history_tables(spark, folder)), "folds")
     rows = []
