@@ -63,3 +63,15 @@ def training_fit_sql(name: str) -> str:
     if body.upper().startswith("WITH "):
         return f"{head},\n{body[5:]}"
     return f"{head}\n{body}"
+
+
+def feature_description_sql(name: str = "describe_feature_names") -> str:
+    """The feature-description statement with the feature table and the parsed glossary inlined."""
+    body = "\n".join(line for line in reference_sql(name).splitlines() if not line.startswith("--")).strip()
+    head = (
+        f"WITH ft AS (\n{feature_table_sql('application_train')}\n),\n"
+        f"gl AS (\n{reference_sql('parse_feature_dictionary')}\n)"
+    )
+    if body.upper().startswith("WITH "):
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"

@@ -81,3 +81,11 @@ def test_approximate_quartiles_are_close_ranks(spark, sf001):
             lo = sum(1 for v in values if v < q)
             hi = sum(1 for v in values if v <= q)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feature_descriptions_match_sql(spark, request, folder):
+    from riskweave.plans.sql import feature_description_sql
+
+    path = request.getfixturevalue(folder)
+    assert_same_rows(pj.describe_feature_names_job(spark, path), path, feature_description_sql())
