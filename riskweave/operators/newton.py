@@ -3,8 +3,8 @@
 Each step is one pass over the data: every task accumulates its rows'
 gradient, Hessian and loss with NumPy on Arrow batches; the partial sums are
 added up on the driver when their total size is small, and otherwise by a
-grouped aggregation over fixed-size blocks (so no single task receives every
-partial matrix); the driver solves one (p+1) x (p+1) system. The objective is strongly convex, so a dozen steps reach machine
+two-level grouped aggregation over fixed-size blocks (so no single task
+receives every partial matrix); the driver solves one (p+1) x (p+1) system. The objective is strongly convex, so a dozen steps reach machine
 precision where first-order solvers stall on unscaled design columns.
 """
 
@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 16384
+# Partial sums are first added within this many groups of tasks, then per block (a two-level tree).
+FAN_IN = 64
 # Partial sums up to this many bytes in total are added up on the driver; larger ones by Spark.
 DRIVER_SUM_BYTES = 64 << 20
 
@@ -49,18 +52,25 @@ def _pass(data: DataFrame, beta: np.ndarray, need_hessian: bool) -> tuple[float,
             if need_hessian:
                 hess += (xa.T * (w * mu * (1.0 - mu))) @ xa
         flat = np.concatenate([[loss], grad] + ([hess.ravel()] if need_hessian else []))
+        context = TaskContext.get()
+        bucket = (context.partitionId() if context else 0) % FAN_IN
         yield pd.DataFrame(
-            {"block": np.arange(blocks, dtype=np.int32), "values": [flat[b * BLOCK:(b + 1) * BLOCK] for b in range(blocks)]}
+            {
+                "block": np.arange(blocks, dtype=np.int32),
+                "bucket": np.full(blocks, bucket, dtype=np.int32),
+                "values": [flat[b * BLOCK:(b + 1) * BLOCK] for b in range(blocks)],
+            }
         )
 
-    partial = data.mapInPandas(run, "block int, values array<double>")
+    partial = data.mapInPandas(run, "block int, bucket int, values array<double>")
     if data.rdd.getNumPartitions() * size * 8 <= DRIVER_SUM_BYTES:
         flat = np.zeros(size)
         for r in partial.collect():
             start = r["block"] * BLOCK
             flat[start : start + len(r["values"])] += np.asarray(r["values"])
     else:
-        summed = partial.groupBy("block").agg(_sum_arrays("values").alias("values")).collect()
+        level = partial.groupBy("block", "bucket").agg(_sum_arrays("values").alias("values"))
+        summed = level.groupBy("block").agg(_sum_arrays("values").alias("values")).collect()
         flat = np.concatenate([np.array(r["values"]) for r in sorted(summed, key=lambda r: r["block"])])
     loss, grad = flat[0], flat[1 : 1 + k]
     hess = flat[1 + k :].reshape(k, k) if need_hessian else None
