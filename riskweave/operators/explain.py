@@ -141,15 +141,6 @@ def tree_shap_batch(x: np.ndarray, trees: list[list[Node]], scales: list[float],
                     for s in combinations(others, size):
                         s = frozenset(s)
                         phi[:, f] += w * (terms[s | {f}] - terms[s])
-    if rows == 0:
-        base = sum(
-            leaf.prediction * scale * np.prod([
-                ({n.id: n for n in nodes}[n.left if wl else n.right].cover / n.cover) if n.cover > 0 else 0.0
-                for n, wl in path
-            ])
-            for nodes, scale in zip(trees, scales)
-            for leaf, path in _leaf_paths(nodes)
-        )
     return phi, base
 
 
