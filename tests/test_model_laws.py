@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.operators.explain import top_drivers
 from riskweave.operators.metrics import auc_value
 from riskweave.operators.models import balanced_weights, fit_piecewise, fit_segment_tree, fit_logistic, with_weights
-from riskweave.plans.pipelines import recursive_feature_elimination
+from riskweave.plans.end_to_end import recursive_feature_elimination
 from riskweave.plans.training import BoostedModel, fit_boosted_model
 from riskweave.plans.bundle import Bundle
 from riskweave.operators import preprocess as pp
