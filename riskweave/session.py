@@ -36,12 +36,15 @@ _local_root: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a local run), a fresh folder is made and
-    registered, so later jobs in the same session reuse it.
+    Only a local-mode session that names none gets a fresh temporary folder
+    (registered, so later jobs of the session reuse it); a cluster session
+    must name shared storage, since executors cannot see a machine-local folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or _local_root.get(sc.applicationId)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="riskweave-")
         _local_root[sc.applicationId] = root
     if not sc.getCheckpointDir():
