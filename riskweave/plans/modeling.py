@@ -81,7 +81,7 @@ _PREPARED: dict[tuple, ModelingData] = {}
 _FEATURES: dict[tuple, DataFrame] = {}
 
 
-def _snapshot(spark: SparkSession, folder: str) -> tuple:
+def input_snapshot(spark: SparkSession, folder: str) -> tuple:
     """The input files behind a folder's tables, so that reuse stops when the inputs change."""
     from riskweave.plans.inputs import history_tables as tables
 
@@ -93,7 +93,7 @@ def _snapshot(spark: SparkSession, folder: str) -> tuple:
 
 def labelled_features_reused(spark: SparkSession, folder: str) -> DataFrame:
     """`labelled_features`, written once per input snapshot in this application and then re-read."""
-    key = _snapshot(spark, folder)
+    key = input_snapshot(spark, folder)
     if key not in _FEATURES:
         _FEATURES[key] = labelled_features(spark, folder)
     return _FEATURES[key]
@@ -108,7 +108,7 @@ def prepare(
     share the written feature and design tables instead of rebuilding them,
     as a team would reuse a nightly feature table.
     """
-    key = (_snapshot(spark, folder), use_woe, fit_on_all) if reuse else None
+    key = (input_snapshot(spark, folder), use_woe, fit_on_all) if reuse else None
     if key is not None and key in _PREPARED:
         return _PREPARED[key]
     features = labelled_features_reused(spark, folder) if reuse else labelled_features(spark, folder)

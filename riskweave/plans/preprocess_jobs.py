@@ -13,7 +13,15 @@ from riskweave.operators import preprocess as pp
 from riskweave.operators.sampling import stratified_split
 from riskweave.plans.inputs import training_spine
 from riskweave.session import work_folder
-from riskweave.plans.modeling import KEY, LABEL, SEED, VALIDATION_SHARE, fit_preprocessing, labelled_features_reused
+from riskweave.plans.modeling import (
+    KEY,
+    LABEL,
+    SEED,
+    VALIDATION_SHARE,
+    input_snapshot,
+    fit_preprocessing,
+    labelled_features_reused,
+)
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,9 +29,17 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_features_reused(spark, folder).drop("is_validation")
 
 
+# Preprocessing fitted on all training rows, by input snapshot and encoding: the
+# reports of one fit reuse it.
+_FITS: dict[tuple, tuple] = {}
+
+
 def _fitted(spark: SparkSession, folder: str, use_woe: bool = False):
     features = _features(spark, folder)
-    ff, pre = fit_preprocessing(features, use_woe)
+    key = (input_snapshot(spark, folder), use_woe)
+    if key not in _FITS:
+        _FITS[key] = fit_preprocessing(features, use_woe)
+    ff, pre = _FITS[key]
     return features, ff, pre
 
 
