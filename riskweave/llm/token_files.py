@@ -27,14 +27,20 @@ from riskweave.session import work_folder
 
 SCALE_BITS = 20
 BLOCK_TOKENS = 1 << 18
-MOST_LANES = 512
-CHECKPOINT_STEPS = 256
+MOST_LANES = 1024
+CHECKPOINT_STEPS = 128
 
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _BITS = np.uint64(SCALE_BITS)
+_SLOTS = np.uint64((1 << SCALE_BITS) - 1)
+_WORD_BITS = np.uint64((1 << 32) - 1)
+_NONE = np.zeros(0, np.uint32)
 
-RUNS = "part int, block int, start long, doc_ids array<long>, doc_tokens array<long>, ids binary"
+RUNS = (
+    "part int, block int, start long, doc_ids array<long>, doc_tokens array<long>, ids binary, "
+    "token array<long>, uses array<long>"
+)
 BLOCKS = (
     "part int, block int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, lanes int, "
     "payload binary, positions array<long>, states binary, checksums array<long>"
@@ -47,7 +53,8 @@ class Coder:
     def __init__(self, frequencies: np.ndarray):
         self.frequency = frequencies.astype(np.uint64)
         self.below = np.cumsum(self.frequency) - self.frequency
-        self.symbol = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies)
+        self.symbol = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+        self.both = self.frequency | (self.below << _WORD)
 
     def encode(self, ids: np.ndarray) -> dict:
         lanes = int(np.clip(len(ids) >> 8, 1, MOST_LANES))
@@ -59,12 +66,11 @@ class Coder:
             now = slice(start, start + lanes)
             f = frequency[now]
             x = state[: len(f)]
-            full = x >= limit[now]
-            over = x[full]
-            if len(over):
-                words.append(over.astype(np.uint32))
-                written += len(over)
-                x[full] = over >> _WORD
+            full = np.flatnonzero(x >= limit[now])
+            over = x.take(full)
+            words.append(over.astype(np.uint32))
+            written += len(over)
+            x[full] = over >> _WORD
             quotient = x // f
             x[:] = (quotient << _BITS) + (x - quotient * f) + below[now]
             if start % (lanes * CHECKPOINT_STEPS) == 0:
@@ -73,7 +79,7 @@ class Coder:
         stretch = lanes * CHECKPOINT_STEPS
         return {
             "lanes": lanes,
-            "payload": np.concatenate(words[::-1]).tobytes() if words else b"",
+            "payload": np.concatenate([_NONE, *words[::-1]]).tobytes(),
             "positions": [written - at for at, _ in points],
             "states": b"".join(x.tobytes() for _, x in points),
             "checksums": [zlib.crc32(ids[i : i + stretch].astype("<u4")) for i in range(0, len(ids), stretch)],
@@ -91,18 +97,19 @@ class Coder:
             state, at = states[k].copy(), block["positions"][k]
             for start in range(0, len(ids), lanes):
                 x = state[: len(ids) - start]
-                slot = x & np.uint64((1 << SCALE_BITS) - 1)
-                symbol = self.symbol[slot]
+                slot = x & _SLOTS
+                symbol = self.symbol.take(slot.view(np.int64))
                 ids[start : start + lanes] = symbol
-                x[:] = self.frequency[symbol] * (x >> _BITS) + slot - self.below[symbol]
-                low = x < _LOW
-                n = int(np.count_nonzero(low))
-                if n:
-                    more = words[at : at + n]
-                    if len(more) < n:
-                        raise ValueError("a token block ends too early")
-                    x[low] = (x[low] << _WORD) | more
-                    at += n
+                both = self.both.take(symbol)
+                x >>= _BITS
+                x *= both & _WORD_BITS
+                x += slot - (both >> _WORD)
+                low = np.flatnonzero(x < _LOW)
+                more = words[at : at + len(low)]
+                if len(more) < len(low):
+                    raise ValueError("a token block ends too early")
+                x[low] = (x.take(low) << _WORD) | more
+                at += len(low)
             if zlib.crc32(ids) != block["checksums"][k]:
                 raise ValueError(f"checksum mismatch in block {block.get('part')}/{block.get('block')}, stretch {k}")
             out.append(ids)
@@ -128,14 +135,25 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 def token_runs(documents: DataFrame, definition, end_id: int) -> DataFrame:
-    """Encode texts in ascending doc_id order and join whole documents to runs of about `BLOCK_TOKENS` ids."""
+    """Encode texts in ascending doc_id order and join whole documents to runs of about `BLOCK_TOKENS` ids.
+
+    The last run of each partition also says how often the partition uses each token.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(definition.value), np.array([end_id], dtype="<u4").tobytes()
         part, block, start, size, docs, sizes, ids = TaskContext.get().partitionId(), 0, 0, 0, [], [], []
-
-        def run() -> pa.RecordBatch:
-            row = {"part": part, "block": block, "start": start, "doc_ids": docs, "doc_tokens": sizes, "ids": b"".join(ids)}
+        uses = np.zeros(0, np.int64)
+
+        def run(last: bool = False) -> pa.RecordBatch:
+            nonlocal uses
+            packed = b"".join(ids)
+            found = np.bincount(np.frombuffer(packed, dtype="<u4"), minlength=len(uses))
+            found[: len(uses)] += uses
+            uses = found
+            row = {"part": part, "block": block, "start": start, "doc_ids": docs, "doc_tokens": sizes, "ids": packed}
+            if last:
+                row |= {"token": np.flatnonzero(uses), "uses": uses[uses > 0]}
             return pa.RecordBatch.from_pylist([row], schema=_RUN_SCHEMA)
 
         for batch in batches:
@@ -148,8 +166,8 @@ def token_runs(documents: DataFrame, definition, end_id: int) -> DataFrame:
                 if size >= BLOCK_TOKENS:
                     yield run()
                     block, start, size, docs, sizes, ids = block + 1, start + size, 0, [], [], []
-        if docs:
-            yield run()
+        if block or docs:
+            yield run(last=True)
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(encode, RUNS)
@@ -163,6 +181,8 @@ _RUN_SCHEMA = pa.schema(
         ("doc_ids", pa.list_(pa.int64())),
         ("doc_tokens", pa.list_(pa.int64())),
         ("ids", pa.binary()),
+        ("token", pa.list_(pa.int64())),
+        ("uses", pa.list_(pa.int64())),
     ]
 )
 _BLOCK_SCHEMA = pa.schema(
@@ -182,17 +202,6 @@ _BLOCK_SCHEMA = pa.schema(
 )
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_py(), dtype="<u4"), minlength=len(counts))
-            found[: len(counts)] += counts
-            counts = found
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
-
-
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode `documents` (doc_id, text) with a tokenizer file and write a token file set to the new folder `path`.
 
@@ -202,8 +211,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
     spark = documents.sparkSession
     runs = saved(token_runs(documents, shared_definition(spark, tokenizer), end_id), "token-runs")
-    counted = runs.select("ids").mapInArrow(_count_ids, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    rows = counted.collect()  # at most one for each id of the vocabulary
+    used = runs.where("token is not null").select(F.inline(F.arrays_zip("token", "uses")))
+    rows = used.groupBy("token").agg(F.sum("uses").alias("n")).collect()  # at most one for each id of the vocabulary
     counts = np.zeros(max((r.token for r in rows), default=0) + 1, dtype=np.int64)
     for r in rows:
         counts[r.token] = r.n
@@ -220,7 +229,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                 ids = np.frombuffer(row.pop("ids"), dtype="<u4")
                 yield pa.RecordBatch.from_pylist([row | {"n_tokens": len(ids)} | coder.encode(ids)], schema=_BLOCK_SCHEMA)
 
-    runs.mapInArrow(code, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    runs.select("part", "block", "start", "doc_ids", "doc_tokens", "ids").mapInArrow(code, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def _decoded(spark: SparkSession, path: str, schema: str, rows_of) -> DataFrame:

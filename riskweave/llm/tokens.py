@@ -16,14 +16,15 @@ from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
-KEPT_WORDS = 700_000
+KEPT_WORDS = 1_000_000
 
+#: Letters up to U+024F, without the dotted capital I, which lower-cases to two characters.
+_LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 #: How the byte-level pre-tokenizer and the lower-casing word tokenizer cut texts, for the characters let through below.
-BYTE_LEVEL_WORDS = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-PLAIN_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
-#: Latin letters (already composed, lower-cased one by one), ASCII and common punctuation; not the separators
-#: \x1c-\x1f, superscript digits, fractions, the dotted capital I or `<|`.
-UNSURE = re.compile("[^\\x00-\\x1b\\x20-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-\\u012f\\u0131-\\u024f\\u2010-\\u2026]|<\\|")
+BYTE_LEVEL_WORDS = re.compile(rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+")
+PLAIN_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[0-9]|[^\s0-9{_LETTERS}]+")
+#: All but these letters, ASCII and common punctuation: also the separators \x1c-\x1f, superscript digits and fractions.
+UNSURE = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f\u2010-\u2026]")
 
 
 def _byte_characters() -> dict[int, str]:
@@ -63,7 +64,7 @@ class WordTokenizer(dict):
 
     def words(self, text: str) -> list[str] | None:
         """The words of a text, or None where only the library is sure to find them."""
-        if self.pattern is None or UNSURE.search(text):
+        if self.pattern is None or "<|" in text or UNSURE.search(text):
             return None
         return self.pattern.findall(text.lower() if self.lower else text)
 
