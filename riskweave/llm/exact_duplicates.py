@@ -12,7 +12,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.storage import read_documents, saved
+from riskweave.llm.storage import read_documents, saved, without_rows
 
 PREFIX_CHARS = 64
 
@@ -57,7 +57,5 @@ def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: one document of each group of equal texts; of rows with the same doc_id, one stays."""
-    stay = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("stay_id")).distinct()
-    left = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("stay_id")), "left_semi")
-    return left.dropDuplicates(["doc_id"])
+    """Pipeline stage: one document of each group of equal texts."""
+    return without_rows(docs, exact_duplicates(docs))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.batches import mix, text_slices, windows_of, words_of
 from riskweave.llm.components import connected_components
-from riskweave.llm.storage import read_documents, saved
+from riskweave.llm.storage import read_documents, saved, without_rows
 
 SHINGLE_WORDS = 5
 VALUES = 64
@@ -31,6 +31,7 @@ ORDER_DEPTH = 8
 LEAST_DEPTH = 3
 NEIGHBOURS = 3
 FIRST_ORDERS = 3
+FILTER_BITS = 1 << 24
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _SALT = np.uint64(0x5851F42D4C957F2D)
@@ -135,6 +136,19 @@ def forest_candidates(classes: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.min("tree").alias("tree"), F.min("distance").alias("distance"))
 
 
+def likely_rows(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of `texts` whose doc_id is in `ids` (id), and few others, without moving any text.
+
+    The ids are hashed into a bit map of `FILTER_BITS` bits, whatever the data, and texts are looked up where they are read.
+    """
+    word, bit = (f"pmod(xxhash64({{0}}), {FILTER_BITS}) {part}" for part in ("div 64", "% 64"))
+    bits = ids.groupBy(F.expr(word.format("id")).alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast({bit.format('id')} as int)))").alias("bits")
+    )
+    found = texts.join(F.broadcast(bits), F.expr(word.format("doc_id")) == F.col("word"))
+    return found.where(f"getbit(bits, cast({bit.format('doc_id')} as int)) = 1").select(texts.columns)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets have at least `percent` of their union in common."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -161,8 +175,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes = saved(filled.groupBy(sets_of_one).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
     pairs = saved(forest_candidates(classes.where("id is not null").select("id", "signature")), "candidates")
 
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = saved(texts.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    candidates = likely_rows(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    sets = saved(candidates.mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
 
     near = (F.col("tree") < FIRST_ORDERS) & (F.col("distance") == 1)
     groups = connected_components(confirmed(pairs.where(near), sets, percent))
@@ -187,5 +201,4 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: one document of each group of near-duplicates."""
-    stay = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("stay_id"))
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("stay_id")), "left_semi")
+    return without_rows(docs, near_duplicates(docs))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.session import work_folder
 
@@ -20,3 +21,13 @@ def saved(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     path = work_folder(df.sparkSession, name)
     df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """`docs` without the rows whose doc_id has kept = false in `verdicts` (doc_id, kept).
+
+    Rows that share a doc_id stay or go together, and rows without one stay. The dropped ids are the shorter list, so that Spark
+    can often send them to the texts instead of moving the texts.
+    """
+    dropped = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
+    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
