@@ -9,7 +9,7 @@ re-reads it rather than recomputing the history rollups.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ class ModelingData:
     preprocessor: pp.PreprocessorModel
     design: DataFrame  # KEY, LABEL, is_validation, features (vector), written
     selected: list[str] | None = None  # design columns kept by feature selection, if any
+    fitted: dict[str, object] = field(default_factory=dict)  # models fitted on this data, by type
 
     @property
     def names(self) -> list[str]:
@@ -81,13 +82,19 @@ _PREPARED: dict[tuple, ModelingData] = {}
 _FEATURES: dict[tuple, DataFrame] = {}
 
 
+def _file_version(spark: SparkSession, name: str) -> tuple[str, int, int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return name, status.getLen(), status.getModificationTime()
+
+
 def input_snapshot(spark: SparkSession, folder: str) -> tuple:
-    """The input files behind a folder's tables, so that reuse stops when the inputs change."""
+    """The input files behind a folder's tables with size and time, so that reuse stops when the inputs change."""
     from riskweave.plans.inputs import history_tables as tables
 
     files = []
     for df in [training_spine(spark, folder), *tables(spark, folder).values()]:
-        files.extend(sorted(df.inputFiles()))
+        files.extend(_file_version(spark, name) for name in sorted(df.inputFiles()))
     return (spark.sparkContext.applicationId, folder, tuple(files))
 
 

@@ -93,11 +93,14 @@ def learning_curve(design: DataFrame, trees, weights, split_col: str = "is_valid
     return [(r, aucs.get(2 * r), aucs.get(2 * r + 1)) for r in range(1, len(trees) + 1)]
 
 
-def best_round(curve) -> int:
+def best_round(curve, patience: int = BOOST_PATIENCE) -> int:
+    """The best round before validation AUC first goes `patience` rounds without a gain."""
     best, best_auc = 1, float("-inf")
     for r, _, v in curve:
         if v is not None and v > best_auc:
             best, best_auc = r, v
+        elif r >= best + patience:
+            break
     return best
 
 
@@ -123,7 +126,7 @@ def fit_boosted_model(
             train, work_folder(design.sparkSession, "boosted"), budget, BOOST_RATE, BOOST_DEPTH, BOOST_FEATURE_FRACTION
         )
         curve = learning_curve(design, trees, weights, split_col)
-        best = best_round(curve)
+        best = best_round(curve, patience)
         if best + patience <= len(trees) or len(trees) >= max_rounds or len(trees) < budget:
             break
         budget = min(max_rounds, max(2 * budget, best + patience))
@@ -131,17 +134,14 @@ def fit_boosted_model(
     return BoostedModel(trees, weights, best, n_features, curve[:stop])
 
 
-# Models fitted in this application, by modelling data and model type: jobs that
-# report on one fitted model reuse it instead of refitting.
-_FITTED: dict[tuple, object] = {}
-
-
 def fit_model(md: ModelingData, model_type: str, reuse: bool = True) -> Bundle:
-    """Fit the chosen model type on the training part of the modelling data."""
+    """Fit the chosen model type on the training part of the modelling data.
+
+    Jobs that report on one fitted model reuse it: the modelling data keeps the models fitted on it.
+    """
     check_model_type(model_type)
-    key = (id(md), model_type)
-    if reuse and key in _FITTED:
-        model = _FITTED[key]
+    if reuse and model_type in md.fitted:
+        model = md.fitted[model_type]
     else:
         train = md.train()
         if model_type == "logistic":
@@ -151,5 +151,5 @@ def fit_model(md: ModelingData, model_type: str, reuse: bool = True) -> Bundle:
         else:
             model = fit_boosted_model(md.design)
         if reuse:
-            _FITTED[key] = model
+            md.fitted[model_type] = model
     return Bundle(model_type, md.feature_filter, md.preprocessor, md.names, model)
