@@ -2,10 +2,10 @@
 
 Each step is one pass over the data: every task accumulates its rows'
 gradient, Hessian and loss with NumPy on Arrow batches; the partial sums are
-added up on the driver when their total size is small, and otherwise by a
-two-level grouped aggregation over fixed-size blocks (so no single task
-receives every partial matrix); the driver solves one (p+1) x (p+1) system. The objective is strongly convex, so a dozen steps reach machine
-precision where first-order solvers stall on unscaled design columns.
+added up by a two-level grouped aggregation over fixed-size blocks (so no single
+task receives every partial matrix); the driver solves one (p+1) x (p+1) system.
+The objective is strongly convex, so a dozen steps reach machine precision where
+first-order solvers stall on unscaled design columns.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 BLOCK = 16384
 # Partial sums are first added within this many groups of tasks, then per block (a two-level tree).
 FAN_IN = 64
-# Partial sums up to this many bytes in total are added up on the driver; larger ones by Spark.
-DRIVER_SUM_BYTES = 64 << 20
 
 
 @F.pandas_udf("array<double>")
@@ -63,15 +61,9 @@ def _pass(data: DataFrame, beta: np.ndarray, need_hessian: bool) -> tuple[float,
         )
 
     partial = data.mapInPandas(run, "block int, bucket int, values array<double>")
-    if data.rdd.getNumPartitions() * size * 8 <= DRIVER_SUM_BYTES:
-        flat = np.zeros(size)
-        for r in partial.collect():
-            start = r["block"] * BLOCK
-            flat[start : start + len(r["values"])] += np.asarray(r["values"])
-    else:
-        level = partial.groupBy("block", "bucket").agg(_sum_arrays("values").alias("values"))
-        summed = level.groupBy("block").agg(_sum_arrays("values").alias("values")).collect()
-        flat = np.concatenate([np.array(r["values"]) for r in sorted(summed, key=lambda r: r["block"])])
+    level = partial.groupBy("block", "bucket").agg(_sum_arrays("values").alias("values"))
+    summed = level.groupBy("block").agg(_sum_arrays("values").alias("values")).collect()
+    flat = np.concatenate([np.array(r["values"]) for r in sorted(summed, key=lambda r: r["block"])])
     loss, grad = flat[0], flat[1 : 1 + k]
     hess = flat[1 + k :].reshape(k, k) if need_hessian else None
     return float(loss), grad, hess
@@ -106,7 +98,9 @@ def newton_logistic(
     for _ in range(max_iter):
         g = grad + pen * beta
         h = hess + np.diag(pen)
-        step = np.linalg.lstsq(h, g, rcond=None)[0] if not np.all(np.isfinite(h)) else np.linalg.solve(h, g)
+        if not np.all(np.isfinite(h)):
+            raise ValueError("the design holds values that are not finite")
+        step = np.linalg.solve(h, g)
         t = 1.0
         while True:
             candidate = beta - t * step

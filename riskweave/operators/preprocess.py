@@ -282,9 +282,6 @@ def fit_preprocessor(
 
     model = PreprocessorModel(numeric, categorical, medians, null_counts, scaler, levels, woe, use_woe)
     model.columns = _design_columns(model)
-    names = [d.name for d in model.columns]
-    if len(set(names)) != len(names) or len({x.lower() for x in names}) != len(names):
-        raise ValueError("generated feature names collide after cleaning")
     return model
 
 
@@ -312,15 +309,26 @@ def _design_columns(m: PreprocessorModel) -> list[DesignColumn]:
             else:
                 for lv in ("False", "True"):
                     cols.append(DesignColumn(clean_name(f"cat__{ind}_{lv}"), c, "onehot_indicator", lv))
+    taken: set[str] = set()
+    for col in cols:  # levels may differ only in characters that cleaning replaces
+        plain, n = col.name, 1
+        while col.name in taken:
+            n += 1
+            col.name = f"{plain}_{n}"
+        taken.add(col.name)
     return cols
 
 
 def to_long(design: DataFrame, features: list[str], key: str = KEY) -> DataFrame:
-    """Unpivot a wide design frame into (key, feature, value) rows."""
-    return design.select(
-        key,
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), _c(f).alias("value")) for f in features])).alias("e"),
-    ).select(key, "e.feature", "e.value")
+    """Unpivot a wide design frame into (key, feature, value) rows.
+
+    Columns are addressed by position, since names may differ only in case.
+    """
+    place = {c: f"c{i}" for i, c in enumerate(design.columns)}
+    values = [F.struct(F.lit(f).alias("feature"), F.col(place[f]).alias("value")) for f in features]
+    return design.toDF(*place.values()).select(F.col(place[key]).alias(key), F.explode(F.array(*values)).alias("e")).select(
+        key, "e.feature", "e.value"
+    )
 
 
 class Preprocessor:

@@ -15,12 +15,12 @@ from riskweave.session import work_folder
 def written(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
     """Write `df` as Parquet below the checkpoint root and return the re-read table.
 
-    The table is spread over as many files as the cluster has cores (or
-    `files`), so the CPU-heavy work that reads it back (unpivoted statistics,
+    The table is spread over `spark.sql.shuffle.partitions` files, which a cluster sizes for its data, and never fewer
+    than it has cores (or over `files`). So the CPU-heavy work that reads it back (unpivoted statistics,
     Newton passes, Shapley values) uses every core even when the table is small.
     """
     spark = df.sparkSession
     path = work_folder(spark, name)
-    n = files or spark.sparkContext.defaultParallelism
+    n = files or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     df.repartition(n).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

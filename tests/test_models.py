@@ -198,7 +198,7 @@ def test_grouped_auc_matches_brute_force(spark):
         assert got[g] == pytest.approx(_brute_auc(s, t), abs=1e-12)
 
 
-def test_newton_distributed_sum_matches_driver_sum(spark, monkeypatch):
+def test_newton_does_not_depend_on_the_block_size(spark, monkeypatch):
     from riskweave.operators import newton
 
     rng = np.random.default_rng(2)
@@ -206,7 +206,6 @@ def test_newton_distributed_sum_matches_driver_sum(spark, monkeypatch):
     y = (rng.random(200) < 0.4).astype(int)
     df = spark.createDataFrame([(Vectors.dense(x), int(t), 1.0) for x, t in zip(X, y)], ["features", "TARGET", "w"]).repartition(6)
     a = newton.newton_logistic(df, "features", "TARGET", "w", 1.0)
-    monkeypatch.setattr(newton, "DRIVER_SUM_BYTES", 0)
     monkeypatch.setattr(newton, "BLOCK", 5)
     b = newton.newton_logistic(df, "features", "TARGET", "w", 1.0)
     assert np.allclose(a[0], b[0], atol=1e-10) and abs(a[1] - b[1]) < 1e-10

@@ -98,3 +98,15 @@ def test_model_roundtrip_json(spark):
     m = pp.Preprocessor().fit(_frame(spark)).model
     again = pp.PreprocessorModel.from_json(m.to_json())
     assert again.feature_names == m.feature_names and again.scaler == m.scaler
+
+
+def test_levels_that_differ_in_case_or_replaced_characters(spark):
+    rows = [(1, 0, "Working"), (2, 1, "working"), (3, 0, "a b"), (4, 1, "a_b"), (5, 0, "a b")]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, KIND string")
+    model = pp.fit_preprocessor(df, [], ["KIND"])
+    assert model.feature_names == ["cat__KIND_Working", "cat__KIND_a_b", "cat__KIND_a_b_2", "cat__KIND_working"]
+    long = pp.to_long(model.transform(df), model.feature_names)
+    ones = {(r["SK_ID_CURR"], r["feature"]) for r in long.where("value = 1").collect()}
+    assert ones == {
+        (1, "cat__KIND_Working"), (2, "cat__KIND_working"), (3, "cat__KIND_a_b"), (4, "cat__KIND_a_b_2"), (5, "cat__KIND_a_b"),
+    }
