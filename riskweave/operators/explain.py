@@ -204,21 +204,7 @@ def boosted_log_odds(design: DataFrame, model: BoostedModel, key: str = KEY, ext
     return src.mapInPandas(run, schema)
 
 
-# --- drivers ------------------------------------------------------------------------------
-
-
-def top_drivers(impacts: DataFrame, descriptions: DataFrame, key: str = KEY, k: int = TOP_DRIVERS) -> DataFrame:
-    """Per applicant, the k largest |impact| above the floor, ties by feature name, with direction and text.
-
-    Each applicant's candidates are bounded by the design width, and the
-    descriptions table by the number of design features.
-    """
-    kept = impacts.where(F.abs(F.col("impact")) > F.lit(MIN_DRIVER_IMPACT))
-    w = Window.partitionBy(key).orderBy(F.abs(F.col("impact")).desc(), F.col("feature"))
-    ranked = kept.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.join(F.broadcast(descriptions.select("feature", "description")), "feature", "left").withColumn(
-        "direction", F.when(F.col("impact") > 0, F.lit("raises risk")).otherwise(F.lit("lowers risk"))
-    )
+# --- additivity ---------------------------------------------------------------------------
 
 
 def additivity(impacts: DataFrame, base: DataFrame, scores: DataFrame, key: str = KEY) -> DataFrame:

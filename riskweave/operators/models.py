@@ -151,16 +151,17 @@ def leaf_expression(nodes: list[Node], features: Column, value=lambda n: F.lit(n
 
 
 def leaf_paths(nodes: list[Node], names: list[str]) -> dict[int, str]:
+    """The conditions from the root to each leaf, in full precision; empty for a single leaf."""
     by_id = {n.id: n for n in nodes}
     out: dict[int, str] = {}
 
     def walk(i: int, path: list[str]):
         n = by_id[i]
         if n.left < 0:
-            out[n.id] = " AND ".join(path) if path else "(all rows)"
+            out[n.id] = " and ".join(path)
             return
-        walk(n.left, path + [f"{names[n.feature]} <= {n.threshold:.6g}"])
-        walk(n.right, path + [f"{names[n.feature]} > {n.threshold:.6g}"])
+        walk(n.left, path + [f"{names[n.feature]} <= {n.threshold!r}"])
+        walk(n.right, path + [f"{names[n.feature]} > {n.threshold!r}"])
 
     if nodes:
         walk(nodes[0].id, [])

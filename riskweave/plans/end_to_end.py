@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,11 @@ from riskweave.operators.models import (
     fit_logistic,
     impurity_importances,
 )
-from riskweave.operators.sampling import exact_sample, stratified_folds
+from riskweave.operators.sampling import exact_sample, stratified_folds, stratified_split
 from riskweave.plans.bundle import Bundle, check_model_type
 from riskweave.plans.inputs import history_tables, scoring_spine, training_spine
 from riskweave.plans.materialize import written
-from riskweave.plans.modeling import KEY, ModelingData, assemble, fit_preprocessing, prepare
+from riskweave.plans.modeling import KEY, VALIDATION_SHARE, ModelingData, assemble, fit_preprocessing, prepare
 from riskweave.plans.training import fit_boosted_model, fit_logistic_model, fit_model, fit_piecewise_model, weighted
 from riskweave.session import checkpoint_root, work_folder
 
@@ -192,11 +193,22 @@ def compare_three_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validated_auc_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
-    """Stratified k-fold AUC of the logistic baseline; preprocessing and model fitted without the held-out fold.
+    """Stratified k-fold AUC of the logistic baseline; preprocessing and model fitted without the held-out fold."""
+    return _cross_validated_auc(spark, folder, "logistic", fit_logistic_model, folds)
 
-    The logistic baseline is the model whose variance across folds matters
-    for the comparison; each fold costs one preprocessing fit and one Newton fit.
-    """
+
+def cross_validated_auc_boosted_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """The same for the boosted model; early stopping watches a stratified part of the other folds."""
+
+    def fit(rest: DataFrame) -> BoostedModel:
+        return fit_boosted_model(written(stratified_split(rest, KEY, LABEL, VALIDATION_SHARE, SEED), "fold-design"))
+
+    return _cross_validated_auc(spark, folder, "boosted", fit, folds)
+
+
+def _cross_validated_auc(
+    spark: SparkSession, folder: str, model_type: str, fit: Callable[[DataFrame], object], folds: int
+) -> DataFrame:
     spine = stratified_folds(training_spine(spark, folder), KEY, LABEL, folds, SEED)
     features = written(feature_table(spine, history_tables(spark, folder)), "folds")
     rows = []
@@ -204,8 +216,8 @@ def cross_validated_auc_job(spark: SparkSession, folder: str, folds: int = 5) ->
         fit_rows = features.where(F.col("fold") != k)
         ff, pre = fit_preprocessing(fit_rows)
         design = assemble(ff.transform(features), pre, extra=("fold",)).persist()
-        eq = fit_logistic_model(design.where(F.col("fold") != k))
-        bundle = Bundle("logistic", ff, pre, pre.feature_names, eq)
+        model = fit(design.where(F.col("fold") != k))
+        bundle = Bundle(model_type, ff, pre, pre.feature_names, model)
         held = bundle.score_design(design.where(F.col("fold") == k), extra=(LABEL,))
         stats = held.agg(F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("positives")).first()
         rows.append((k, int(stats["rows"]), int(stats["positives"] or 0), auc_value(held, "probability", LABEL)))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import explain as ex
+from riskweave.operators.drivers import strongest_drivers, with_descriptions
 from riskweave.operators.glossary import describe_columns, parse_feature_dictionary
 from riskweave.operators.metrics import exact_auc, threshold_decisions
 from riskweave.operators.models import (
@@ -23,7 +27,7 @@ from riskweave.operators.models import (
 from riskweave.operators.sampling import exact_sample
 from riskweave.plans.bundle import Bundle
 from riskweave.plans.modeling import KEY, ModelingData, prepare
-from riskweave.plans.training import fit_model
+from riskweave.plans.training import fit_model, fit_piecewise_model
 from riskweave.session import work_folder
 from riskweave.sources.tables import load_table
 
@@ -79,7 +83,10 @@ def _piecewise(spark, folder) -> tuple[ModelingData, PiecewiseModel]:
 
 def segment_tree_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Leaves of the segmentation tree: rows, default rate and path."""
-    md, pw = _piecewise(spark, folder)
+    return _segments(spark, *_piecewise(spark, folder))
+
+
+def _segments(spark, md, pw) -> DataFrame:
     paths = leaf_paths(pw.nodes, md.names)
     stats = (
         md.train()
@@ -91,6 +98,20 @@ def segment_tree_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     return stats.join(path_df, "leaf").select("leaf", "rows", "default_rate", "path")
 
 
+def small_segments_job(spark: SparkSession, folder: str, least_share: float = 0.05) -> DataFrame:
+    """The segmentation tree with leaves of at least `least_share` of the training rows, so that segments can be compared.
+
+    Each leaf gets its own equation. The tree's importances and both leaf comparisons are written as headed CSV reports.
+    """
+    md = prepare(spark, folder)
+    least_rows = math.ceil(least_share * md.train().count() - 1e-9)
+    pw = fit_piecewise_model(md.train(), least_rows, fallback=fit_model(md, "logistic").model)
+    output = work_folder(spark, "segment-reports")
+    for report in (segment_tree_importances, leaf_comparison, leaf_ten_feature_comparison):
+        report(spark, md, pw).coalesce(1).write.option("header", True).csv(os.path.join(output, report.__name__))
+    return _segments(spark, md, pw)
+
+
 def segment_assignment_job(spark: SparkSession, folder: str) -> DataFrame:
     """The segment leaf of every labelled applicant."""
     md, pw = _piecewise(spark, folder)
@@ -133,14 +154,16 @@ def segment_coefficient_report_job(spark: SparkSession, folder: str) -> DataFram
 
 def segment_tree_importances_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top 15 features of the segmentation tree by impurity importance."""
-    md, pw = _piecewise(spark, folder)
+    return segment_tree_importances(spark, *_piecewise(spark, folder))
+
+
+def segment_tree_importances(spark: SparkSession, md: ModelingData, pw: PiecewiseModel) -> DataFrame:
     imp = impurity_importances(pw.nodes, md.names)
     ranked = sorted(((f, v) for f, v in imp.items() if v > 0), key=lambda x: (-x[1], x[0]))[:15]
     return spark.createDataFrame([(f, v, i) for i, (f, v) in enumerate(ranked, 1)], "feature string, importance double, rank int")
 
 
-def _first_two_leaves(spark, folder):
-    md, pw = _piecewise(spark, folder)
+def _first_two_leaves(spark, md, pw):
     report = ex.rank_by_magnitude(
         _piecewise_rows(spark, md, pw).where(~F.col("is_fallback") & (F.col("feature") != INTERCEPT)).drop("is_fallback"),
         "coefficient",
@@ -151,7 +174,11 @@ def _first_two_leaves(spark, folder):
 
 def leaf_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first two fitted leaves on the union of their top five features."""
-    leaves, report = _first_two_leaves(spark, folder)
+    return leaf_comparison(spark, *_piecewise(spark, folder))
+
+
+def leaf_comparison(spark: SparkSession, md: ModelingData, pw: PiecewiseModel) -> DataFrame:
+    leaves, report = _first_two_leaves(spark, md, pw)
     empty = spark.createDataFrame([], "segment string, feature string, coefficient double")
     if len(leaves) < 2:
         return empty
@@ -164,7 +191,11 @@ def leaf_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaf_ten_feature_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first leaf's ten strongest features, with the second leaf's coefficients for them."""
-    leaves, report = _first_two_leaves(spark, folder)
+    return leaf_ten_feature_comparison(spark, *_piecewise(spark, folder))
+
+
+def leaf_ten_feature_comparison(spark: SparkSession, md: ModelingData, pw: PiecewiseModel) -> DataFrame:
+    leaves, report = _first_two_leaves(spark, md, pw)
     if len(leaves) < 2:
         return spark.createDataFrame([], "segment string, feature string, coefficient double")
     top = report.where((F.col("leaf") == leaves[0]) & (F.col("rank") <= 10)).select("feature")
@@ -260,7 +291,7 @@ def contribution_additivity_job(spark: SparkSession, folder: str) -> DataFrame:
     return ex.additivity(impacts, base, scores)
 
 
-def _descriptions(spark, folder, names):
+def feature_descriptions(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     glossary = parse_feature_dictionary(load_table(spark, folder, "feature_dictionary"))
     return describe_columns(spark, names, glossary)
 
@@ -268,41 +299,26 @@ def _descriptions(spark, folder, names):
 def top_risk_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's ten strongest signed drivers under the logistic model, with descriptions."""
     md, eq = _logistic(spark, folder)
-    impacts = ex.linear_impacts(md.design, md.names, eq)
-    drivers = ex.top_drivers(impacts, _descriptions(spark, folder, md.names))
-    return drivers.select(KEY, "rank", "feature", "impact", "direction", "description")
+    drivers = with_descriptions(strongest_drivers(md.design, eq, md.names), feature_descriptions(spark, folder, md.names))
+    direction = F.when(F.col("impact") > 0, F.lit("raises risk")).otherwise(F.lit("lowers risk"))
+    return drivers.select(KEY, "rank", "feature", "impact", direction.alias("direction"), "description")
 
 
 def applicant_audit_job(spark: SparkSession, folder: str, model_type: str = DEFAULT_MODEL, threshold: float = 0.5) -> DataFrame:
-    """Audit rows: score, decision, correctness, segment and the ten strongest drivers, written for lookups."""
+    """Audit rows: score, decision, correctness, segment and the ten strongest drivers, written for lookups.
+
+    Files are sorted by applicant and carry a Bloom filter on the id, so that a lookup reads little of them.
+    """
     md, bundle = _fitted_bundle(spark, folder, model_type)
-    scored = bundle.score_design(md.design, extra=(LABEL,))
-    m = bundle.model
-    if isinstance(m, BoostedModel):
-        impacts = ex.tree_shap(md.design, m, md.names, with_values=True).select(
-            KEY, "feature", "scaled_value", F.lit(None).cast("double").alias("weight"), F.col("shap").alias("impact")
-        )
-        segment = F.lit(None).cast("int")
-    elif isinstance(m, PiecewiseModel):
-        impacts = ex.segment_impacts(md.design, md.names, m).drop("leaf")
-        segment = None
-    else:
-        impacts = ex.linear_impacts(md.design, md.names, m)
-        segment = F.lit(None).cast("int")
-    drivers = ex.top_drivers(impacts, _descriptions(spark, folder, md.names))
+    drivers = strongest_drivers(md.design, bundle.model, md.names, keep=(LABEL,))
     decision = F.when(F.col("probability") >= F.lit(threshold), F.lit("Default")).otherwise(F.lit("Good Payer"))
-    seg = (
-        md.design.select(KEY, m.leaf(F.col(FEATURES)).cast("int").alias("segment"))
-        if segment is None
-        else md.design.select(KEY, segment.alias("segment"))
-    )
     audit = (
-        scored.select(KEY, LABEL, "probability", decision.alias("decision"))
+        with_descriptions(drivers, feature_descriptions(spark, folder, md.names))
+        .withColumn("decision", decision)
         .withColumn("correct", (F.col("decision") == "Default") == (F.col(LABEL) == 1))
-        .join(seg, KEY)
-        .join(drivers, KEY)
         .select(KEY, "probability", "decision", "correct", "segment", "rank", "feature", "scaled_value", "weight", "impact", "description")
     )
     path = work_folder(spark, "audit")
-    audit.write.parquet(path)
+    audit.sortWithinPartitions(KEY, "rank").write.option(f"parquet.bloom.filter.enabled#{KEY}", True).parquet(path)
+    md.audits[(model_type, threshold)] = path
     return spark.read.parquet(path)

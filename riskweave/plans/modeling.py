@@ -35,6 +35,7 @@ class ModelingData:
     design: DataFrame  # KEY, LABEL, is_validation, features (vector), written
     selected: list[str] | None = None  # design columns kept by feature selection, if any
     fitted: dict[str, object] = field(default_factory=dict)  # models fitted on this data, by type
+    audits: dict[tuple[str, float], str] = field(default_factory=dict)  # written audit tables, by model type and threshold
 
     @property
     def names(self) -> list[str]:

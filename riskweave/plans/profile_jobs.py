@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import glossary, profile
+from riskweave.operators.history_quality import VERDICTS, judged_rows
 from riskweave.plans.inputs import raw_tables, training_spine
-from riskweave.sources.tables import RAW_TABLES, client_ids, load_table
+from riskweave.session import work_folder
+from riskweave.sources.tables import HISTORY_TABLES, RAW_TABLES, client_ids, load_table
 
 # Offsets checked for history dated after the application.
 OFFSET_CHECKS = [
@@ -71,6 +76,30 @@ def history_after_application_job(spark: SparkSession, folder: str) -> DataFrame
     return profile.offset_check(tables, OFFSET_CHECKS)
 
 
+def clean_history_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every history row before any rollup, write each table's rows by verdict, and count them.
+
+    Each table goes to a folder of its own, with its clean rows in `verdict=clean`. `copies` says how many input rows a
+    written row stands for.
+    """
+    ids = [load_table(spark, folder, t).select("SK_ID_CURR") for t in ("application_train", "application_test")]
+    applicants = ids[0].union(ids[1]).where("SK_ID_CURR is not null").distinct()
+    output, judged = work_folder(spark, "clean-history"), {}
+    for table in HISTORY_TABLES:  # bureau comes before its monthly balances
+        key, parents = "SK_ID_CURR", applicants
+        if table == "bureau_balance":
+            key, parents = "SK_ID_BUREAU", judged["bureau"].where("verdict = 'clean' and SK_ID_BUREAU is not null")
+            parents = parents.select(key).distinct()
+        offsets = [column for name, column in OFFSET_CHECKS if name == table]
+        path = os.path.join(output, table)
+        found = judged_rows(load_table(spark, folder, table), parents, key, offsets)
+        found.write.partitionBy("verdict").parquet(path)
+        judged[table] = spark.read.schema(found.schema).parquet(path)
+    counts = [rows.select(F.lit(t).alias("table_name"), "verdict", "copies") for t, rows in judged.items()]
+    grid = spark.createDataFrame([(t, v, 0) for t in judged for v in VERDICTS], "table_name string, verdict string, copies bigint")
+    return reduce(DataFrame.unionByName, counts, grid).groupBy("table_name", "verdict").agg(F.sum("copies").alias("rows"))
+
+
 def raw_payment_delay(spark: SparkSession, folder: str) -> DataFrame:
     inst = load_table(spark, folder, "installments_payments")
     return inst.select((F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")).alias("delay"))

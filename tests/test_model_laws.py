@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from riskweave.operators.explain import top_drivers
+from riskweave.operators.drivers import strongest_drivers
 from riskweave.operators.metrics import auc_value
-from riskweave.operators.models import balanced_weights, fit_piecewise, fit_segment_tree, fit_logistic, with_weights
+from riskweave.operators.models import LinearEquation, balanced_weights, fit_logistic, fit_piecewise, fit_segment_tree, with_weights
 from riskweave.plans.end_to_end import recursive_feature_elimination
 from riskweave.plans.training import BoostedModel, fit_boosted_model
 from riskweave.plans.bundle import Bundle
@@ -84,19 +86,49 @@ def test_recursive_elimination_laws(spark):
     assert sorted(ranking.values()) == [1, 1, 1, 1, 2, 3, 3, 4, 4]
 
 
-def test_top_drivers(spark):
-    impacts = spark.createDataFrame(
-        [(1, f"f{i}", v) for i, v in enumerate([0.5, -0.5, 2.0, 1e-6, -3.0, 0.1] + [0.01 * k for k in range(1, 10)])]
-        + [(2, "f0", 0.0)],
-        "SK_ID_CURR long, feature string, impact double",
-    )
-    desc = spark.createDataFrame([("f4", "four")], "feature string, description string")
-    got = top_drivers(impacts, desc).orderBy("SK_ID_CURR", "rank").collect()
+def _drivers(spark, names, coefficients, rows, **options):
+    design = spark.createDataFrame([(i, Vectors.dense(x)) for i, x in rows], ["SK_ID_CURR", "features"])
+    return strongest_drivers(design, LinearEquation(coefficients, 0.5), names, **options).orderBy("SK_ID_CURR", "rank").collect()
+
+
+def test_strongest_drivers(spark):
+    impacts = [0.5, -0.5, 2.0, 1e-6, -3.0, 0.1] + [0.01 * k for k in range(1, 10)]
+    names = [f"f{i}" for i in range(len(impacts))]
+    got = _drivers(spark, names, impacts, [(1, [1.0] * len(impacts)), (2, [0.0] * len(impacts))])
     assert [r["feature"] for r in got][:4] == ["f4", "f2", "f0", "f1"]
-    assert len(got) == 10 and all(r["SK_ID_CURR"] == 1 for r in got)
-    assert got[0]["direction"] == "lowers risk" and got[0]["description"] == "four"
-    assert got[1]["direction"] == "raises risk"
+    assert [r["rank"] for r in got] == list(range(1, 11)) and all(r["SK_ID_CURR"] == 1 for r in got)
     assert "f3" not in [r["feature"] for r in got]
+    assert got[0]["impact"] == got[0]["weight"] == -3.0 and got[0]["segment"] is None
+    assert got[0]["probability"] == pytest.approx(1 / (1 + math.exp(-0.5 - sum(impacts))), abs=1e-12)
+
+
+def test_drivers_add_up_columns_of_one_source(spark):
+    got = _drivers(spark, ["b", "a", "b"], [1.0, 1.5, 1.0], [(7, [1.0, 1.0, 1.0]), (8, [1.0, 2.0, -1.0])])
+    assert [(r["SK_ID_CURR"], r["feature"], r["impact"]) for r in got] == [(7, "b", 2.0), (7, "a", 1.5), (8, "a", 3.0)]
+    got = _drivers(spark, ["b", "a", "b"], [1.0, -1.5, 1.0], [(7, [1.0, 1.0, 1.0])], raising_only=True)
+    assert [(r["feature"], r["rank"]) for r in got] == [("b", 1)]
+
+
+def test_boosted_and_piecewise_drivers_match_their_scores():
+    """Made-up trees: one split each on two features."""
+    from riskweave.operators.drivers import impact_batch
+    from riskweave.operators.models import BoostedModel, Node, PiecewiseModel
+
+    def tree(feature, low, high):
+        return [
+            Node(0, 0.0, 10.0, 10, 1.0, 1, 2, feature, 0.0),
+            Node(1, low, 6.0, 6, 0.0, -1, -1, -1, 0.0),
+            Node(2, high, 4.0, 4, 0.0, -1, -1, -1, 0.0),
+        ]
+
+    x = np.array([[-1.0, 2.0], [3.0, -4.0]])
+    log_odds, _, weights, impacts = impact_batch(x, BoostedModel([tree(0, -1.0, 2.0), tree(1, 0.5, 0.0)], [1.0, 0.1], 2, 2))
+    base = 2 * (0.6 * -1 + 0.4 * 2) + 0.2 * 0.6 * 0.5
+    assert weights is None and np.allclose(log_odds, [-2.0, 4.1]) and np.allclose(base + impacts.sum(1), log_odds)
+
+    model = PiecewiseModel(tree(0, 0.0, 0.0), {1: LinearEquation([1.0, 2.0], 0.5)}, LinearEquation([0.0, 1.0], -1.0))
+    log_odds, leaf, _, impacts = impact_batch(x, model)
+    assert list(leaf) == [1, 2] and np.allclose(log_odds, [3.5, -5.0]) and np.allclose(impacts, [[-1, 4], [0, -4]])
 
 
 def test_patience_keeps_the_peak_before_a_long_plateau():
