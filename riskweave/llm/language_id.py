@@ -114,7 +114,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = rows.groupBy("lang").count()
     share = sizes.select(F.col("lang").alias("language"), (F.lit(rows_per_language) / F.col("count")).alias("share"))
-    drawn = rows.join(share, F.col("lang") == F.col("language"))
+    drawn = rows.join(F.broadcast(share), F.col("lang") == F.col("language"))  # one row a language; the model holds more
     drawn = drawn.where(F.shiftrightunsigned(F.xxhash64("text"), 33) / float(1 << 31) < F.col("share"))
     counts = drawn.select("text", "lang").mapInArrow(_language_counts, "lang string, bucket int, n long")
     table = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # languages x BUCKETS at most
