@@ -109,10 +109,10 @@ def _hashes(letters: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.n
     return mix(np.add.reduceat(values[letters] * _places(int(lengths.max()))[place], starts))
 
 
-def words_of(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Split texts at separator bytes; A-Z count as a-z."""
+def words_of(texts: Texts, separators: np.ndarray = WHITE_SPACE, fold: bool = True) -> Words:
+    """Split texts at separator bytes; with `fold`, A-Z count as a-z."""
     letters, starts, offsets = _runs(texts, separators)
-    return Words(_hashes(letters, starts, _FOLDED_VALUES), offsets)
+    return Words(_hashes(letters, starts, _FOLDED_VALUES if fold else _BYTE_VALUES), offsets)
 
 
 def beginnings_of(texts: Texts, separators: np.ndarray, width: int) -> Words:

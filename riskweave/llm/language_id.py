@@ -109,7 +109,8 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows with text and lang; rows without either are left out.
 
-    Of frequent languages, about `rows_per_language` rows are drawn by a hash of the text. Raises ValueError without any row.
+    Of frequent languages, about `rows_per_language` rows are drawn by a hash of the text. Without any row, the
+    model knows `und` alone.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = rows.groupBy("lang").count()
@@ -120,7 +121,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
     table = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # languages x BUCKETS at most
     languages = sorted(table["lang"].unique())
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNDETERMINED], np.ones((1, 1)), np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
     counts = np.zeros((len(languages), BUCKETS))
     counts[[languages.index(x) for x in table["lang"]], table["bucket"]] = table["n"]
     counts[:, 0] = 0

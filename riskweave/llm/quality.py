@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from riskweave.llm.batches import Texts, Words, beginnings_of, document_of, text_slices, words_of
 from riskweave.llm.storage import read_documents, saved
 
+#: Poor, harmful but well written, good.
+GRADES = 3
 WORD_BUCKETS = 1 << 20
 #: The model is fitted on about so many rated documents, and on so many features of theirs.
 RATED_ROWS = 20_000
@@ -71,13 +73,13 @@ class QualityModel:
 
 
 def fit_cumulative_link(
-    row: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_features: int, penalty: float = 1e-4, rounds: int = 300
+    row: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_features: int, top: int, penalty: float = 1e-4, rounds: int = 300
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ordered thresholds that maximise the likelihood of grades 0 to K, by Adam on all rows.
+    """Weights and ordered thresholds that maximise the likelihood of grades 0 to `top`, by Adam on all rows.
 
     P(grade <= k) = sigmoid(threshold k - worth); entries (row, feature) are the features that each row has.
     """
-    n, top = len(grade), int(grade.max())
+    n = len(grade)
     below = np.cumsum(np.bincount(grade, minlength=top + 1))[:-1] / n
     first = np.log((below + 1e-3) / (1 - below + 1e-3))
     values = np.concatenate([np.zeros(n_features), first[:1], np.log(np.maximum(np.diff(first), 1e-2))])
@@ -112,18 +114,15 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(keys // 64), pa.array(keys % 64), pa.array(n)], ["feature", "grade", "n"])
 
 
-def fit_quality(rated: DataFrame) -> QualityModel:
-    """Learn from rated documents (text, grade: int from 0, below 64), a table of bounded size.
+def fit_quality(rated: DataFrame, grades: int = GRADES) -> QualityModel:
+    """Learn from rated documents (text, grade: int from 0, below `grades`, which is 64 at most), a table of bounded size.
 
-    Features are chosen by how unevenly they occur over the grades. With fewer than two grades, every text gets the
-    only one; an empty table raises ValueError.
+    Features are chosen by how unevenly they occur over the grades. Grades that no document has get next to no chance. Without
+    any rated document nothing speaks against a text, and all get the best grade.
     """
     sizes = {r.grade: r["count"] for r in rated.groupBy("grade").count().collect()}
     if not sizes:
-        raise ValueError("no rated documents to learn from")
-    if len(sizes) == 1:
-        only = next(iter(sizes))
-        return QualityModel(np.zeros(1, np.int64), np.zeros(1), np.array([-40.0] * only + [40.0]))
+        return QualityModel(np.zeros(1, np.int64), np.zeros(1), np.full(grades - 1, -40.0))
     counts = rated.select("text", "grade").mapInArrow(_feature_counts, "feature long, grade long, n long")
     total = sum(sizes.values())
     by_grade = [F.sum(F.when(F.col("grade") == g, F.col("n")).otherwise(0)).alias(f"n{g}") for g in sizes]
@@ -151,7 +150,7 @@ def fit_quality(rated: DataFrame) -> QualityModel:
     rows: pd.DataFrame = rated.select("text", "grade").mapInArrow(entries, "grade int, features array<int>").toPandas()
     lengths = rows["features"].map(len).to_numpy()
     row, feature = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows["features"].to_list()).astype(np.int64)
-    return QualityModel(features, *fit_cumulative_link(row, feature, rows["grade"].to_numpy(np.int64), len(features)))
+    return QualityModel(features, *fit_cumulative_link(row, feature, rows["grade"].to_numpy(np.int64), len(features), grades - 1))
 
 
 def rated_documents(documents: DataFrame, labels: DataFrame, most_rows: int = RATED_ROWS) -> DataFrame:

@@ -73,7 +73,7 @@ def repeated_spans(words: Words, least: int = MIN_WORDS) -> tuple[np.ndarray, np
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch):
-            words, lines = words_of(texts), lines_of(texts)
+            words, lines = words_of(texts, fold=False), lines_of(texts)
             starts, lengths = repeated_spans(words)
             n_texts, document = len(texts.lengths), document_of(words)
             change = np.zeros(len(words.hashes) + 1, np.int64)
@@ -102,7 +102,7 @@ def repetition_rules(
 ) -> DataFrame:
     """Measure every whole text of `documents` (doc_id, text) and apply the repetition rules.
 
-    Returns, for each row: doc_id, n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a
+    Words are equal only if they are written alike, capitals included. Returns, for each row: doc_id, n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a
     word that equal an earlier line), n_repeat_words (words inside a repeat of five words or more, first occurrence
     included), longest_repeat (in words), base_failed (too few words, or too large a repeated part) and kept (neither
     that nor a single repeat of more than `longest_repeat` words). A null or empty text has no words and fails.

@@ -32,7 +32,7 @@ def lower(text):
 @pytest.fixture(scope="module")
 def rows():
     """Made up for the test: near and exact copies, nulls, empty and long texts, repeated rows."""
-    draw, out = random.Random(5), [(0, None), (1, ""), (2, " \n\t"), (3, "Éa B"), (4, "éa b"), (5, "Éa b"), (7, "x y " * 3000)]
+    draw, out = random.Random(5), [(0, None), (1, ""), (2, " \n\t"), (3, "Éa B"), (4, "éa b"), (5, "Éa b"), (7, "x y " * 3000), (8, "a b c d e f g A b c d e f g")]
     for i in range(40):
         words = [draw.choice("abcdefgh") + str(draw.randint(0, 9)) for _ in range(draw.choice([4, 30, 80]))]
         for _ in range(draw.randint(1, 6)):
@@ -79,7 +79,7 @@ def test_components_of_paths_and_stars(spark):
 def test_repetition(spark, rows):
     for r in repetition_rules(spark.createDataFrame(rows, SCHEMA)).collect():
         text = next(t or "" for i, t, *_ in rows if i == r.doc_id)
-        words = WORD.findall(lower(text))
+        words = WORD.findall(text)
         windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
         often = Counter(windows)
         covered = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(5)}
@@ -118,6 +118,16 @@ def test_texts_without_letters_have_no_language(spark):
     assert [r.lang_pred == "und" for r in identify_languages(odd, model).orderBy("doc_id").collect()] == [True, True, True, False, False]
 
 
+def test_nothing_to_learn_from(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = fit_languages(docs.limit(0))
+    assert {(r.lang_pred, 0 <= r.score <= 1) for r in identify_languages(docs, model).collect()} == {("und", True)}
+    rated = docs.select("text", F.lit(0).alias("grade"))
+    for grade, kept in ((None, True), (0, False), (1, False), (2, True)):
+        known = rated.limit(0) if grade is None else rated.withColumn("grade", F.lit(grade))
+        assert {r.kept for r in grade_documents(docs, fit_quality(known)).collect()} == {kept}
+
+
 def test_codewords_lie_apart():
     for classes in (2, 4, 9):
         code = codewords(classes)
@@ -139,7 +149,7 @@ def test_stages_keep_columns_and_take_odd_tables(spark, rows, sf01, stage):
     docs = spark.createDataFrame([*rows, (None, None, None, None, None)], SCHEMA)
     left = stage(spark, docs, sf01)
     assert left.columns == docs.columns and left.count() >= 0
-    assert stage(spark, docs.limit(0), sf01).count() == 0 if stage is not good_documents else True
+    assert stage(spark, docs.limit(0), sf01).count() == 0
 
 
 def test_conversations_are_restored(spark):
