@@ -39,13 +39,28 @@ def capped_shares(sizes: list[int], weights: list[float], most: float) -> list[f
 
 
 def counts_for_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take, at most `counts`, for a total close to `budget` and not above it."""
-    taken = np.zeros(len(sizes), dtype=np.int64)
-    total = int((sizes * counts).sum())
-    if budget >= total or not len(sizes):
+    """How many documents of each size to take, at most `counts`, for a total close to `budget` and not above it.
+
+    Sizes share the budget evenly. Where what is left of it can't be filled exactly, less is shared and more is fitted.
+    """
+    if budget >= int((sizes * counts).sum()) or not len(sizes):
         return counts.astype(np.int64)
+    best, most = np.zeros(len(sizes), dtype=np.int64), -1
+    for even in (budget, budget // 2, 0):
+        taken = _fitted_counts(sizes, counts, budget, even)
+        total = int((sizes * taken).sum())
+        if total > most:
+            best, most = taken, total
+        if total == budget:
+            break
+    return best
+
+
+def _fitted_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, even: int) -> np.ndarray:
+    """Take the same share of all sizes, `even` words at most, and fit the rest of `budget`."""
+    taken, total = np.zeros(len(sizes), dtype=np.int64), int((sizes * counts).sum())
     use = sizes > 0
-    taken[use] = [int(c) * budget // total for c in counts[use]]
+    taken[use] = [int(c) * even // total for c in counts[use]]
     left = budget - int((sizes * taken).sum())
     order = [i for i in np.argsort(-sizes, kind="stable") if use[i]]
     for most in (1, None):  # one more of each size first, so that long documents get no preference

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from riskweave.llm.chat import conversation_digests
 from riskweave.llm.components import connected_components
 from riskweave.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from riskweave.llm.language_id import codewords, fit_languages, identify_languages, language_id_job
-from riskweave.llm.mixing import capped_shares, cycling_weight, mix_sources, mixed
+from riskweave.llm.mixing import capped_shares, counts_for_budget, cycling_weight, mix_sources, mixed
 from riskweave.llm.near_duplicates import near_duplicates, without_near_duplicates
 from riskweave.llm.quality import fit_quality, good_documents, grade_documents, rated_documents
 from riskweave.llm.repetition import repetition_rules
@@ -105,6 +106,19 @@ def test_shares_are_capped_and_complete():
     assert capped_shares([0, 0], [1, 2], 3) == [0.0, 0.0]
 
 
+def test_budgets_are_filled_as_far_as_documents_allow():
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        sizes = np.unique(draw.integers(0, 90, 6))
+        counts = draw.integers(1, 5, len(sizes))
+        budget = int(draw.integers(0, (sizes * counts).sum() + 1))
+        sums = {0}
+        for size, count in zip(sizes, counts):
+            sums = {s + int(size) * k for s in sums for k in range(count + 1)}
+        taken = counts_for_budget(sizes, counts, budget)
+        assert (taken <= counts).all() and (sizes * taken).sum() == max(s for s in sums if s <= budget)
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     found = language_id_job(spark, sf01).join(read_documents(spark, sf01).select("doc_id", "lang"), "doc_id").where("held_out")
     right = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
