@@ -1,11 +1,12 @@
 """Near-duplicate documents with an LSH forest over MinHash signatures.
 
 Documents are sets of five-word shingles; equal sets form a class and go on as one. Each class has a MinHash
-signature of 64 values. The forest holds 16 orders of all signatures, each sorted from another value on. Documents
+signature of 64 values. The forest holds 64 orders of all signatures, each sorted from another value on. Documents
 that share a prefix stand next to each other, and neighbours with a common prefix of `LEAST_DEPTH` values or more are
 candidates. How deep the prefix goes depends on the region: where many documents share their
-first values, neighbours agree on many more. A pair with similarity 0.75 shares three values in one of the 16 orders
-with probability 0.9998. Every candidate is confirmed on the full sets.
+first values, neighbours agree on many more. A pair with similarity 0.75 shares no three values in any order about once in
+10 million pairs. Where many documents share a passage, a pair stands side by side in the orders that soon reach a value
+from its own words, so it takes all 64 orders to find it. Every candidate is confirmed on the full sets.
 
 Candidates are confirmed in two steps. The nearest neighbours of the first orders join most of each group; after that, only
 candidates between different groups are left to confirm, so that large groups don't move their texts again and again.
@@ -26,7 +27,9 @@ from riskweave.llm.storage import read_documents, saved, without_rows
 
 SHINGLE_WORDS = 5
 VALUES = 64
-ORDERS = 16
+ORDERS = 64
+#: Order k starts at value k * STRIDE, modulo the number of values, so that the first orders have little in common.
+STRIDE = 17
 ORDER_DEPTH = 8
 LEAST_DEPTH = 3
 NEIGHBOURS = 3
@@ -122,10 +125,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch], borders: bool = True) -> Iter
 
 def forest_candidates(classes: DataFrame) -> DataFrame:
     """Candidate pairs (a < b) of classes (id, signature), with the first order that has them and their least distance."""
-    step = 4 * VALUES // ORDERS
     doubled = F.concat("signature", "signature")
     tree = classes.select("id", doubled.alias("signature"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-    prefix = F.substring("signature", F.col("tree") * step + 1, F.lit(4 * ORDER_DEPTH))
+    prefix = F.substring("signature", F.col("tree") * STRIDE % VALUES * 4 + 1, F.lit(4 * ORDER_DEPTH))
     keys = ["tree", "prefix", "id"]
     ordered = tree.select("id", "tree", prefix.alias("prefix")).repartitionByRange(*keys).sortWithinPartitions(*keys)
     found = saved(ordered.mapInArrow(_neighbours, _PAIRS), "neighbours")

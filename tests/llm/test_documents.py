@@ -55,7 +55,7 @@ def test_exact_duplicates(spark, rows):
     assert got == expected
 
 
-def test_near_duplicates(spark, rows):
+def assert_near_duplicates(spark, rows):
     sets = {}
     for i, text, *_ in rows:
         words = WORD.findall(lower(text))
@@ -70,6 +70,21 @@ def test_near_duplicates(spark, rows):
     assert got == {(i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates(spark, rows):
+    assert_near_duplicates(spark, rows)
+
+
+def test_near_duplicates_among_documents_that_share_a_passage(spark):
+    """Made up for the test: all documents are 67% alike; one in five has a partner that is 78% alike."""
+    draw, passage, out = random.Random(8), [f"p{i}" for i in range(170)], []
+    for _ in range(400):
+        own = [f"o{draw.randrange(10**9)}" for _ in range(40)]
+        out.append(" ".join([*passage, *own]))
+        if draw.random() < 0.2:
+            out.append(" ".join([*passage, *own[:16], *(f"n{draw.randrange(10**9)}" for _ in range(24))]))
+    assert_near_duplicates(spark, [(i, text, None, None, 1) for i, text in enumerate(out)])
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 300)] + [(5, x) for x in range(6, 60)] + [(70, 70), (80, 79), (79, 80)]
     links = spark.createDataFrame(edges, "a long, b long").repartition(7)
