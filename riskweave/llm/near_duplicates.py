@@ -6,9 +6,13 @@ that share a prefix stand next to each other, and neighbours with a common prefi
 candidates. How deep the prefix goes depends on the region: where many documents share their
 first values, neighbours agree on many more. A pair with similarity 0.75 shares no three values in any order about once in
 10 million pairs. Where many documents share a passage, a pair stands side by side in the orders that soon reach a value
-from its own words, so it takes all 64 orders to find it. Every candidate is confirmed on the full sets.
+from its own words, so it takes all 64 orders to find most of them. Every candidate is confirmed on the full sets.
 
-Candidates are confirmed in two steps. The nearest neighbours of the first orders join most of each group; after that, only
+A document is crowded if more others than `NEIGHBOURS` stand on one side of it with a common prefix of `LEAST_DEPTH` values, so that
+some of them are not compared. Crowded documents also go through an exact join: with shingles sorted from rare to frequent, two
+sets that are similar enough share one among the first of both, and a passage that many share comes last.
+
+Candidates of the forest are confirmed in two steps. The nearest neighbours of the first orders join most of each group; after that, only
 candidates between different groups are left to confirm, so that large groups don't move their texts again and again.
 """
 
@@ -33,8 +37,11 @@ STRIDE = 17
 ORDER_DEPTH = 8
 LEAST_DEPTH = 3
 NEIGHBOURS = 3
+#: A neighbour this far away marks both documents as crowded.
+CROWDED = NEIGHBOURS + 1
 FIRST_ORDERS = 3
 FILTER_BITS = 1 << 24
+COUNTERS = 1 << 20
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _SALT = np.uint64(0x5851F42D4C957F2D)
@@ -105,7 +112,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], borders: bool = True) -> Iter
         trees = np.concatenate([trees, batch.column("tree").to_numpy()])
         prefixes = b"".join(batch.column("prefix").to_pylist())
         keys = np.concatenate([keys, np.frombuffer(prefixes, np.uint32).reshape(-1, ORDER_DEPTH)])
-        for distance in range(1, NEIGHBOURS + 1):
+        for distance in range(1, CROWDED + 1):
             start = max(0, fresh - distance)
             if len(ids) - distance <= start:
                 continue
@@ -115,8 +122,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], borders: bool = True) -> Iter
             n = len(a)
             yield rows(np.minimum(a, b), np.maximum(a, b), trees[now][near], np.full(n, distance), [None] * n)
         if first is None:
-            first = (ids[:NEIGHBOURS], trees[:NEIGHBOURS], keys[:NEIGHBOURS])
-        ids, trees, keys = ids[-NEIGHBOURS:], trees[-NEIGHBOURS:], keys[-NEIGHBOURS:]
+            first = (ids[:CROWDED], trees[:CROWDED], keys[:CROWDED])
+        ids, trees, keys = ids[-CROWDED:], trees[-CROWDED:], keys[-CROWDED:]
     if borders and first is not None:
         ends = {(t, k.tobytes(), i) for part in (first, (ids, trees, keys)) for i, t, k in zip(*part)}
         trees, keys, ids = zip(*sorted(ends))
@@ -124,7 +131,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch], borders: bool = True) -> Iter
 
 
 def forest_candidates(classes: DataFrame) -> DataFrame:
-    """Candidate pairs (a < b) of classes (id, signature), with the first order that has them and their least distance."""
+    """Pairs (a < b) of classes (id, signature), with the first order that has them, their least distance and whether they are crowded.
+
+    Those with a distance of `CROWDED` are no candidates.
+    """
     doubled = F.concat("signature", "signature")
     tree = classes.select("id", doubled.alias("signature"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
     prefix = F.substring("signature", F.col("tree") * STRIDE % VALUES * 4 + 1, F.lit(4 * ORDER_DEPTH))
@@ -135,11 +145,12 @@ def forest_candidates(classes: DataFrame) -> DataFrame:
     borders = borders.coalesce(1).sortWithinPartitions(*keys)  # a few rows for each partition
     across = borders.mapInArrow(lambda batches: _neighbours(batches, borders=False), _PAIRS)
     pairs = found.where("b is not null").unionByName(across).where("a <> b")
-    return pairs.groupBy("a", "b").agg(F.min("tree").alias("tree"), F.min("distance").alias("distance"))
+    crowded = F.max("distance") == CROWDED
+    return pairs.groupBy("a", "b").agg(F.min("tree").alias("tree"), F.min("distance").alias("distance"), crowded.alias("crowded"))
 
 
-def likely_rows(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows of `texts` whose doc_id is in `ids` (id), and few others, without moving any text.
+def likely_rows(texts: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """All rows of `texts` whose `key` is in `ids` (id), and few others, without moving any text.
 
     The ids are hashed into a bit map of `FILTER_BITS` bits, whatever the data, and texts are looked up where they are read.
     """
@@ -147,8 +158,8 @@ def likely_rows(texts: DataFrame, ids: DataFrame) -> DataFrame:
     bits = ids.groupBy(F.expr(word.format("id")).alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, cast({bit.format('id')} as int)))").alias("bits")
     )
-    found = texts.join(F.broadcast(bits), F.expr(word.format("doc_id")) == F.col("word"))
-    return found.where(f"getbit(bits, cast({bit.format('doc_id')} as int)) = 1").select(texts.columns)
+    found = texts.join(F.broadcast(bits), F.expr(word.format(key)) == F.col("word"))
+    return found.where(f"getbit(bits, cast({bit.format(key)} as int)) = 1").select(texts.columns)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,6 +172,46 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sized.withColumn("common", common).where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
+def crowded_candidates(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a < b) from different groups of `groups` (id, group) that can have `percent` of their union in common, and few others.
+
+    Shingles have one order for all sets: by how often their counter was met, then by value. If the first common shingle of two sets
+    has `left` shingles from it on in one of them, they share no more than `left`. That bounds the size of the other set, and a shingle
+    whose bound is below all sizes that are similar enough needs no look. The smaller set of a pair looks at fewer still, since the
+    bound has to reach its own size; so a passage that makes up too little of all its documents never pairs them.
+    """
+    sets = likely_rows(sets, groups)
+    counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
+    met = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[met.column("counter").to_numpy()] = met.column("count").to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, lists = [], batch.column("shingles")
+            sizes = np.diff(lists.offsets.to_numpy())
+            for size, shingles in zip(sizes, np.split(lists.flatten().to_numpy(), np.cumsum(sizes)[:-1])):
+                least = -(-percent * size // 100)  # size of the smallest set that is similar enough
+                looked_at = size + 1 + -percent * (size + least) // (100 + percent)
+                rare.append(shingles[np.lexsort((shingles, counts[shingles % COUNTERS]))[:looked_at]])
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "rare"])
+
+    rare = sets.mapInArrow(rarest, "doc_id long, size long, rare array<long>").join(groups, F.col("doc_id") == F.col("id"))
+    looks = rare.select("id", "group", "size", F.posexplode("rare").alias("place", "shingle"))
+    bound = (100 + percent) * (F.col("size") - F.col("place")) - percent * F.col("size")  # `percent` times the largest size
+    looks = saved(looks.select("id", "group", "size", "shingle", bound.alias("bound")), "rare-shingles")
+
+    short = F.col("bound") >= percent * F.col("size")
+    across = looks.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(short).alias("short"))
+    across = across.where("short and low < high").select(F.col("shingle").alias("id"))
+    looks = likely_rows(looks, across, "shingle")
+    smaller, larger = looks.where(short).alias("x"), looks.alias("y")
+    fits = f"x.group <> y.group and x.size <= y.size and {percent} * y.size <= x.bound and {percent} * x.size <= y.bound"
+    pairs = smaller.join(larger, F.expr(f"x.shingle = y.shingle and {fits}"))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """Group `documents` (doc_id, text) by chains of near-duplicates: at least `percent` of all shingles in common.
 
@@ -180,6 +231,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     candidates = likely_rows(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     sets = saved(candidates.mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
 
+    crowd = pairs.where("crowded").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    pairs = pairs.where(F.col("distance") < CROWDED)
     near = (F.col("tree") < FIRST_ORDERS) & (F.col("distance") == 1)
     groups = connected_components(confirmed(pairs.where(near), sets, percent))
     group_of = {x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab"}
@@ -188,6 +241,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(rest, sets, percent))
     components = connected_components(links)
 
+    groups = crowd.join(components, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("group"))
+    more = confirmed(crowded_candidates(saved(groups, "crowd"), sets, percent), sets, percent)
+    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
     ids = classes.join(components, F.col("id") == F.col("node"), "left")
     ids = ids.select(*sets_of_one, F.coalesce("component", "id").alias("component_id"))
     component_id = F.coalesce("component_id", "doc_id")

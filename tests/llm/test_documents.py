@@ -82,9 +82,26 @@ def test_near_duplicates_among_documents_that_share_a_passage(spark):
         out.append(" ".join([*passage, *own]))
         if draw.random() < 0.2:
             out.append(" ".join([*passage, *own[:16], *(f"n{draw.randrange(10**9)}" for _ in range(24))]))
+    draw.shuffle(out)
     assert_near_duplicates(spark, [(i, text, None, None, 1) for i, text in enumerate(out)])
 
 
+def test_near_duplicates_in_a_crowd_just_below_the_threshold(spark):
+    """Made up for the test: all documents are 73.6% alike; one in ten has a partner that is 76.4% alike."""
+    draw, passage, texts = random.Random(9), [f"p{i}" for i in range(99)], []
+    for i in range(1000):
+        common = [f"c{i}_{k}" for k in range(2 if i % 10 == 0 else 0)]
+        for side in "ab":
+            texts.append((i, " ".join([*passage, *common, *(f"{side}{i}_{k}" for k in range(17 - len(common)))])))
+    draw.shuffle(texts)
+    pairs = defaultdict(list)
+    for doc_id, (i, _) in enumerate(texts):
+        pairs[i if i % 10 == 0 else (i, doc_id)].append(doc_id)
+    expected = {doc_id: min(ids) for ids in pairs.values() for doc_id in ids}
+    docs = spark.createDataFrame([(doc_id, text) for doc_id, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == expected
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 300)] + [(5, x) for x in range(6, 60)] + [(70, 70), (80, 79), (79, 80)]
     links = spark.createDataFrame(edges, "a long, b long").repartition(7)
