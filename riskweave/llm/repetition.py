@@ -1,9 +1,8 @@
 """Repetition inside documents, from suffix arrays over words, and rules on top of it.
 
-Suffixes are sorted by prefix doubling, starting from windows of `MIN_WORDS` words; suffixes whose
-first window occurs once can't start a repeat and drop out at once. The longest common prefixes of
-neighbours in the suffix array give, for each position, the longest substring that starts there and
-occurs again. The union of these spans is all repeated text.
+Suffixes are sorted by prefix doubling from single words on. A suffix that differs from all others keeps
+its rank and isn't sorted again. The longest common prefixes of neighbours in the suffix array give, for
+each position, the longest substring that starts there and occurs again. The union of these spans is all repeated text.
 """
 
 from __future__ import annotations
@@ -30,44 +29,39 @@ COUNTS = (
 def repeated_spans(words: Words, least: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Positions of words that start a repeat within their text, and the length of the longest one in words."""
     n, document = len(words.hashes), document_of(words)
-    alone = np.arange(n + 1, dtype=np.int64) + n  # a rank of its own for every suffix that has no equal
-    at = np.flatnonzero(np.arange(n) + least <= words.offsets[1:][document]) if n else np.zeros(0, np.int64)
-    keys = windows_of(words, least)[at] ^ mix(document[at].astype(np.uint64) + np.uint64(1))
-    length, levels, order = least, [], []
-    while len(at):
-        _, group, count = np.unique(keys, return_inverse=True, return_counts=True)
-        equal = count[group] > 1
-        if not levels:
-            start, group = at[equal], group[equal]
-            order.append(group)
-        else:
-            place = np.zeros(len(start), np.int64)
-            place[np.searchsorted(start, at)] = group
-            order.append(place)
-            group = group[equal]
-        at = at[equal]
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if not n:
+        return nothing
+    ends = words.offsets[1:][document]
+    keys = words.hashes ^ mix(document.astype(np.uint64) + np.uint64(1))
+    at, rank, length, levels = np.arange(n), np.append(np.zeros(n, np.int64), -1), 1, []
+    while True:  # rank: the number of suffixes whose first `length` words come before
+        order = np.argsort(keys)
+        at, keys = at[order], keys[order]
+        before, place = rank[at], np.arange(len(at))
+        fresh = np.append(True, keys[1:] != keys[:-1])
+        parted = np.append(True, before[1:] != before[:-1])
+        rank = rank.copy()
+        rank[at] = before + np.maximum.accumulate(place * fresh) - np.maximum.accumulate(place * parted)
+        at = at[~(fresh & np.append(fresh[1:], True))]
         if not len(at):
             break
-        rank = alone.copy()
-        rank[at] = group
         levels.append((length, rank))
-        keys = rank[at] * (2 * n + 1) + rank[at + length]
+        keys = rank[at] * (n + 1) + np.where(at + length < ends[at], rank[at + length] + 1, 0)
         length *= 2
     if not levels:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    suffixes = start[np.lexsort(order[::-1])]
-    left, right = suffixes[:-1], suffixes[1:]
-    common = np.zeros(len(left), np.int64)
-    for length, rank in reversed(levels):
-        common += length * (rank[left + common] == rank[right + common])
-    ends, hashes = np.append(words.offsets[1:][document], 0), np.append(words.hashes, np.uint64(0))
-    going = common > 0
-    for _ in range(least - 1):  # what is over is shorter than the first window
-        i, j = left + common, right + common
-        going &= (i < ends[left]) & (j < ends[right])
-        going &= hashes[np.minimum(i, n)] == hashes[np.minimum(j, n)]
-        common += going
-    return suffixes, np.maximum(np.append(common, 0), np.insert(common, 0, 0))
+        return nothing
+    suffixes = np.argsort(rank[:n])
+    first = [ranks for length, ranks in levels if length <= least][-1][suffixes]
+    near = np.flatnonzero(first[:-1] == first[1:])
+    left, right = suffixes[near], suffixes[near + 1]
+    shared = np.zeros(len(near), np.int64)
+    for length, ranks in reversed(levels):
+        shared += length * (ranks[left + shared] == ranks[right + shared])
+    common = np.zeros(n + 1, np.int64)
+    common[near + 1] = shared
+    longest = np.maximum(common[:-1], common[1:])
+    return suffixes[longest >= least], longest[longest >= least]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -122,6 +122,23 @@ def test_repetition(spark, rows):
         assert r.word_chars == sum(map(len, WORD.findall(text))) and r.base_failed == failed and r.kept <= (not failed)
 
 
+def test_longest_repeat_among_partial_copies(spark):
+    """Made up for the test: a passage of 60 words twice, and beginnings and ends of it in between."""
+    draw, texts = random.Random(11), []
+    for _ in range(200):
+        passage = [f"p{k}" for k in range(60)]
+        parts = [passage, passage, passage[: draw.randint(40, 59)], passage[: draw.randint(5, 59)], passage[draw.randint(1, 50) :]]
+        draw.shuffle(parts)
+        texts.append([w for part in parts for w in [*part, *(f"o{draw.randrange(10**9)}" for _ in range(draw.randint(1, 200)))]])
+    texts += [[draw.choice("ab") for _ in range(draw.randint(1, 60))] for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    for r in repetition_rules(docs).collect():
+        words, longest = texts[r.doc_id], 0
+        while len({tuple(words[k : k + longest + 1]) for k in range(len(words) - longest)}) < len(words) - longest:
+            longest += 1
+        assert r.longest_repeat == (longest if longest >= 5 else 0)
+
+
 def test_mix_comes_near_targets_and_repeats(spark, rows):
     docs = spark.createDataFrame([r for r in rows if r[0] != 7], SCHEMA)  # not the text that is larger than a whole source
     mix = mix_sources(docs, cycling_weight).collect()
