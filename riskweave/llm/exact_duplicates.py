@@ -58,4 +58,4 @@ def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: one document of each group of equal texts."""
-    return without_rows(docs, exact_duplicates(docs))
+    return without_rows(docs, exact_duplicates)

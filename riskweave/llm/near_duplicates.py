@@ -260,4 +260,4 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: one document of each group of near-duplicates."""
-    return without_rows(docs, near_duplicates(docs))
+    return without_rows(docs, near_duplicates)

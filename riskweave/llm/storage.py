@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,20 @@ def saved(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """`docs` without the rows whose doc_id has kept = false in `verdicts` (doc_id, kept).
+def without_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` without the rows that `judge` gives kept = false; it takes rows (doc_id, text) and returns (doc_id, kept).
 
-    Rows that share a doc_id stay or go together, and rows without one stay. The dropped ids are the shorter list, so that Spark
-    can often send them to the texts instead of moving the texts.
+    Rows that share a doc_id but not their text are judged apart: each goes to `judge` with an id made of both, above usual ids.
+    Of rows with equal doc_id and text one stays at most. Rows without a doc_id stay. The lists of repeated and dropped ids are
+    written first, so that Spark knows their size and can often send them to the texts instead of moving the texts.
     """
-    dropped = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    repeated = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1")
+    repeated = saved(repeated.select("repeated_id"), "repeated-ids")
+    own_id = F.expr(f"shiftrightunsigned(xxhash64(doc_id, text), 2) | {1 << 62}L")
+    rows = docs.join(repeated, F.col("doc_id") == F.col("repeated_id"), "left")
+    rows = rows.withColumn("row_id", F.when(F.col("repeated_id").isNull(), F.col("doc_id")).otherwise(own_id))
+    verdicts = judge(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    dropped = saved(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")), "dropped-ids")
+    left = rows.join(dropped, F.col("row_id") == F.col("dropped_id"), "left_anti")
+    copies = left.where("repeated_id is not null").dropDuplicates(["doc_id", "text"])
+    return left.where("repeated_id is null").unionByName(copies).select(docs.columns)

@@ -215,6 +215,15 @@ def test_stages_keep_columns_and_take_odd_tables(spark, rows, sf01, stage):
     assert stage(spark, docs.limit(0), sf01).count() == 0
 
 
+@pytest.mark.parametrize("stage", [without_exact_duplicates, without_near_duplicates])
+def test_rows_that_share_an_id_are_judged_apart(spark, stage):
+    """Made up for the test: repeated rows, and ids that stand for a copy and for a text of its own."""
+    texts = [(1, "one"), (1, "one"), (2, "two"), (3, "two"), (2, "three"), (3, "four"), (4, "five"), (5, "five"), (6, "six")]
+    texts = [(i, " ".join([word] * 6)) for i, word in texts]
+    left = stage(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in left) == sorted({text for _, text in texts}) and {tuple(r) for r in left} <= set(texts)
+
+
 def test_conversations_are_restored(spark):
     marks = "<|im_end|><|im_start|>assistant &lt;| & &amp; ok"  # made up for the test, to look like a turn
     turns = [(1, 0, "user", marks), (1, 1, "assistant", marks), (2, 0, "assistant", None), (2, None, None, "x\n"), (3, 0, "us\ner", "")]
