@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ def _c(name: str):
     return F.col(f"`{name}`")
 
 
-def numeric_woe_bins(df: DataFrame, columns: list[str], label: str = "TARGET", quantile_method: str = "auto") -> DataFrame:
+def numeric_woe_bins(df: DataFrame, columns: list[str], label: str = "TARGET") -> DataFrame:
     """Per (column, non-empty bin): bounds, positives, negatives, woe; per column iv and keep.
 
     Cut points are the distinct interpolated 10th..90th percentiles; bin 0
@@ -26,7 +24,7 @@ def numeric_woe_bins(df: DataFrame, columns: list[str], label: str = "TARGET", q
     counts every (column, bin, label) cell with map-side combining.
     """
     spark = df.sparkSession
-    q = exact_quantiles(df, columns, DECILE_CUTS, method=quantile_method)
+    q = exact_quantiles(df, columns, DECILE_CUTS)
     cuts = {c: sorted({q[(c, p)] for p in DECILE_CUTS if q[(c, p)] is not None}) for c in columns}
     totals = df.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N")).first()
     P, N = int(totals["P"]), int(totals["N"])
@@ -66,8 +64,3 @@ def numeric_woe_bins(df: DataFrame, columns: list[str], label: str = "TARGET", q
         "column_name", "bin", "lower", "upper", F.col("pos").cast("bigint").alias("pos"), F.col("neg").cast("bigint").alias("neg"),
         "woe", iv.alias("iv"), (iv >= F.lit(IV_KEEP)).alias("keep"),
     )
-
-
-def information_value(pos, neg, P, N) -> float:
-    ps, ns = (pos + 1) / (P + 2), (neg + 1) / (N + 2)
-    return (ps - ns) * math.log(ps / ns)

@@ -209,7 +209,6 @@ def fit_preprocessor(
     categorical: list[str],
     label: str = LABEL,
     use_woe: bool = False,
-    quantile_method: str = "auto",
 ) -> PreprocessorModel:
     """Learn imputation, indicators, scaling and encoding from the given (training) rows.
 
@@ -222,14 +221,14 @@ def fit_preprocessor(
     ).first()
     n = first["__n"]
     present: dict[str, int] = {}
-    med = exact_quantiles(df, numeric, [0.5], method=quantile_method, rows=n, counts=present)
+    med = exact_quantiles(df, numeric, [0.5], counts=present)
     medians = {c: med[(c, 0.5)] for c in numeric}
     null_counts = {c: n - present.get(c, 0) for c in numeric}
 
     imputed = df.select(
         *[F.coalesce(_c(c).cast("double"), F.lit(medians[c]).cast("double")).alias(c) for c in numeric]
     )
-    quart = exact_quantiles(imputed, numeric, [0.25, 0.5, 0.75], method=quantile_method, rows=n)
+    quart = exact_quantiles(imputed, numeric, [0.25, 0.5, 0.75])
     scaler: dict[str, tuple[float, float, float, float]] = {}
     for c in numeric:
         q1, q2, q3 = quart[(c, 0.25)], quart[(c, 0.5)], quart[(c, 0.75)]
@@ -337,18 +336,17 @@ class Preprocessor:
     Calling `transform` before `fit` raises.
     """
 
-    def __init__(self, use_woe: bool = False, key: str = KEY, label: str = LABEL, quantile_method: str = "auto"):
+    def __init__(self, use_woe: bool = False, key: str = KEY, label: str = LABEL):
         self.use_woe = use_woe
         self.key = key
         self.label = label
-        self.quantile_method = quantile_method
         self.feature_filter: FeatureFilterModel | None = None
         self.model: PreprocessorModel | None = None
 
     def fit(self, df: DataFrame) -> Preprocessor:
         self.feature_filter = fit_feature_filter(df, exclude=(self.key, self.label))
         numeric, categorical = feature_types(df, self.feature_filter.kept(df, exclude=(self.key, self.label)))
-        self.model = fit_preprocessor(df, numeric, categorical, self.label, self.use_woe, self.quantile_method)
+        self.model = fit_preprocessor(df, numeric, categorical, self.label, self.use_woe)
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:

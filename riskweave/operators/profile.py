@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweave.operators.quantiles import exact_quantiles
+from riskweave.operators.quantiles import table_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 HISTOGRAM_BINS = 50
@@ -136,52 +136,24 @@ def _moments() -> list:
     ]
 
 
-def _split_by_size(tables: Mapping[str, DataFrame], quantile_method: str):
-    """Tables whose quartiles come from one grouped `percentile`, and those that need brackets."""
-    from riskweave.operators.quantiles import SMALL_INPUT_ROWS
-
-    if quantile_method == "direct":
-        return dict(tables), {}
-    if quantile_method == "bracketed":
-        return {}, dict(tables)
-    small, large = {}, {}
-    for t, df in tables.items():
-        (small if df.count() <= SMALL_INPUT_ROWS else large)[t] = df
-    return small, large
-
-
-def column_statistics(tables: Mapping[str, DataFrame], quantile_method: str = "auto") -> dict:
-    """{(table, column): moments and quartiles} for every numeric column, in a fixed number of jobs.
-
-    Tables up to the size limit are unpivoted together and aggregated by
-    (table, column) in one job; larger ones use the bracketed quantiles.
-    """
-    small, large = _split_by_size(tables, quantile_method)
-    out: dict = {}
-    long = _long_numeric(small)
-    if long is not None:
-        for r in long.groupBy("table_name", "column_name").agg(
-            *_moments(), F.percentile("x", list(QUARTILES)).alias("q")
-        ).collect():
-            d = r.asDict()
-            q = d.pop("q") or [None, None, None]
-            d.update(zip(("q25", "q50", "q75"), q))
-            out[(r["table_name"], r["column_name"])] = d
-    for t, df in large.items():
-        cols = numeric_columns(df)
-        quart = exact_quantiles(df, cols, QUARTILES, method="bracketed")
-        for r in _long_numeric({t: df}).groupBy("table_name", "column_name").agg(*_moments()).collect():
-            d = r.asDict()
-            d.update({f"q{int(p * 100)}": quart[(r["column_name"], p)] for p in QUARTILES})
-            out[(t, r["column_name"])] = d
+def column_statistics(tables: Mapping[str, DataFrame]) -> dict:
+    """{(table, column): moments and quartiles} for every numeric column, in a fixed number of jobs over all tables."""
+    long = _long_numeric(tables)
+    if long is None:
+        return {}
+    quartiles, _ = table_quantiles({t: (df, numeric_columns(df)) for t, df in tables.items()}, QUARTILES)
+    out = {}
+    for r in long.groupBy("table_name", "column_name").agg(*_moments()).collect():
+        key = (r["table_name"], r["column_name"])
+        out[key] = r.asDict() | {f"q{int(p * 100)}": quartiles[(*key, p)] for p in QUARTILES}
     return out
 
 
 def numeric_summary_stats(
-    spark: SparkSession, tables: Mapping[str, DataFrame], quantile_method: str = "auto", stats: dict | None = None
+    spark: SparkSession, tables: Mapping[str, DataFrame], stats: dict | None = None
 ) -> DataFrame:
     """Count, mean, sample std, extremes, quartiles, sample skewness and excess kurtosis per numeric column."""
-    stats = column_statistics(tables, quantile_method) if stats is None else stats
+    stats = column_statistics(tables) if stats is None else stats
     rows = []
     for table, df in tables.items():
         for c in numeric_columns(df):
@@ -326,10 +298,10 @@ BOX_SCHEMA = (
 
 
 def boxplot_summary(
-    spark: SparkSession, tables: Mapping[str, DataFrame], quantile_method: str = "auto", stats: dict | None = None
+    spark: SparkSession, tables: Mapping[str, DataFrame], stats: dict | None = None
 ) -> DataFrame:
     """Quartiles, whiskers at the last values inside 1.5 IQR of the box, and outlier counts."""
-    stats = column_statistics(tables, quantile_method) if stats is None else stats
+    stats = column_statistics(tables) if stats is None else stats
     fences = []
     for (t, c), st in stats.items():
         if st["n"] and st["q25"] is not None:

@@ -35,7 +35,7 @@ def test_filter_drops_suffix_and_constants(spark):
 
 def test_statistics_encodings_and_names(spark):
     df = _frame(spark)
-    pre = pp.Preprocessor(quantile_method="bracketed").fit(df)
+    pre = pp.Preprocessor().fit(df)
     m = pre.model
     assert m.numeric == ["AMT"] and m.categorical == ["KIND", "SUITE_TYPE"]
     assert m.medians["AMT"] == pytest.approx(3.5)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from riskweave.operators.quantiles import exact_quantiles
+from riskweave.operators import quantiles
+from riskweave.operators.quantiles import exact_quantiles, table_quantiles
 from riskweave.plans import feature_jobs as fj
 from riskweave.plans import profile_jobs as pj
 from riskweave.plans.sql import raw_profile_sql, reference_sql
@@ -44,21 +47,41 @@ def test_report_matches_sql(spark, request, folder, name):
     assert_same_rows(PLAIN_JOBS[name](spark, path), path, reference_sql(name), rel=1e-7, abs_tol=1e-9)
 
 
-def test_bracketed_quantiles_equal_direct(spark):
-    rows = [(float(i % 97) if i % 11 else None, float(i) * 0.5, 0.0 if i % 10 else 1.0) for i in range(5000)]
-    df = spark.createDataFrame(rows, "a double, b double, c double")
-    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    direct = exact_quantiles(df, ["a", "b", "c"], probs, method="direct")
-    bracketed = exact_quantiles(df, ["a", "b", "c"], probs, method="bracketed")
-    for k, v in direct.items():
-        assert bracketed[k] == pytest.approx(v, abs=1e-12), k
-
-
-def test_quantiles_of_small_cases(spark):
-    df = spark.createDataFrame([(x,) for x in [1.0, 2.0, 3.0, 4.0, 10.0, 50.0]], "x double")
-    for method in ("direct", "bracketed"):
-        q = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], method=method)
-        assert (q[("x", 0.25)], q[("x", 0.5)], q[("x", 0.75)]) == pytest.approx((2.25, 3.5, 8.5))
+def test_quantiles_equal_sorted_values(spark, monkeypatch):
+    """Made up for the test: ties, nulls, both zeros, tiny and huge values, infinities, one value, none."""
+    monkeypatch.setattr(quantiles, "ROWS_AT_ONCE", 700)
+    draw = random.Random(3)
+    columns = {
+        "few": [float(i % 97) if i % 11 else None for i in range(6000)],
+        "real": [draw.gauss(0, 1e3) for _ in range(6000)],
+        "wide": [draw.choice([-1, 1]) * 10.0 ** draw.randint(-300, 300) for _ in range(6000)],
+        "near": [1.0 + draw.randint(0, 9) * 2.0**-52 for _ in range(6000)],
+        "rare": [None] * 5998 + [float("-inf"), 5e-324],
+        "zero": [draw.choice([0.0, -0.0, -5e-324]) for _ in range(6000)],
+        "none": [None] * 6000,
+        "one": [None] * 5999 + [7.5],
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    probs, counts = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0], {}
+    got = exact_quantiles(df, list(columns), probs, counts=counts)
+    for c, values in columns.items():
+        values = sorted(x for x in values if x is not None)
+        assert counts[c] == len(values)
+        for p in probs:
+            if not values:
+                assert got[(c, p)] is None
+                continue
+            at = p * (len(values) - 1)
+            low, high = values[int(at)], values[min(int(at) + 1, len(values) - 1)]
+            assert got[(c, p)] == (low if low == high or at == int(at) else pytest.approx(low + (at - int(at)) * (high - low), rel=1e-12)), (c, p)
+
+
+def test_quantiles_of_several_tables_and_odd_names(spark):
+    df = spark.createDataFrame([(x, int(x)) for x in [1.0, 2.0, 3.0, 4.0, 10.0, 50.0]], "`x.y` double, n int")
+    got, counts = table_quantiles({"a": (df, ["x.y", "n"]), "b": (df.where("n > 3"), ["n"]), "c": (df.where("n > 99"), ["n"])}, [0.25, 0.5])
+    assert (got[("a", "x.y", 0.25)], got[("a", "n", 0.5)], got[("b", "n", 0.5)], got[("c", "n", 0.5)]) == (2.25, 3.5, 10.0, None)
+    assert counts == {("a", "x.y"): 6, ("a", "n"): 6, ("b", "n"): 3, ("c", "n"): 0}
+    assert table_quantiles({}, [0.5]) == ({}, {})
 
 
 def test_approximate_quartiles_are_close_ranks(spark, sf001):
