@@ -3,7 +3,6 @@ explanation reports, the audit sample and recursive feature elimination."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -26,9 +25,19 @@ from riskweave.operators.sampling import exact_sample, stratified_folds, stratif
 from riskweave.plans.bundle import Bundle, check_model_type
 from riskweave.plans.inputs import history_tables, scoring_spine, training_spine
 from riskweave.plans.materialize import written
-from riskweave.plans.modeling import KEY, VALIDATION_SHARE, ModelingData, assemble, fit_preprocessing, prepare
+from riskweave.plans.modeling import (
+    FEATURE_INPUTS,
+    KEY,
+    VALIDATION_SHARE,
+    ModelingData,
+    assemble,
+    fit_preprocessing,
+    labelled_features_reused,
+    prepare,
+)
 from riskweave.plans.training import fit_boosted_model, fit_logistic_model, fit_model, fit_piecewise_model, weighted
-from riskweave.session import checkpoint_root, work_folder
+from riskweave.plans.written_tables import find_table, input_versions, record_table
+from riskweave.session import work_folder
 
 AUDIT_SAMPLE_ROWS = 50_000
 SHAP_SAMPLE_ROWS = 10_000
@@ -41,13 +50,18 @@ SEED = 42
 # --- reports by model type ----------------------------------------------------------------
 
 
-def interpretability_reports(spark: SparkSession, md: ModelingData, bundle: Bundle) -> dict[str, DataFrame]:
-    """The report set for the model type: Shapley summary, coefficients, or segment importances and leaves."""
+def interpretability_reports(
+    spark: SparkSession, md: ModelingData, bundle: Bundle, shap: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The report set for the model type: Shapley summary, coefficients, or segment importances and leaves.
+
+    The summary takes its applicants' values from `shap` if all of them have been worked out before.
+    """
     m = bundle.model
     names = bundle.selected
     if isinstance(m, BoostedModel):
         sample = exact_sample(md.design, KEY, SHAP_SAMPLE_ROWS, SEED)
-        shap = ex.tree_shap(sample, m, names)
+        shap = ex.tree_shap(sample, m, names) if shap is None else shap.join(sample.select(KEY), KEY, "left_semi")
         importance = ex.rank_by_magnitude(
             shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap")), "mean_abs_shap"
         )
@@ -111,7 +125,8 @@ def train_default_model(
     With `use_rfe`, the design is first shrunk by recursive feature
     elimination and the bundle keeps the selected names. Returns the
     validation rows (key, label, probability) and the output folder, which
-    holds `bundle/`, `reports/<name>/` (headed CSV) and `validation/`.
+    holds `bundle/`, `reports/<name>/` (headed CSV), `validation/` and, for
+    boosted trees, `tree_shap_values/` with every applicant's Shapley values.
     """
     check_model_type(model_type)
     output = output or work_folder(spark, "training")
@@ -120,7 +135,12 @@ def train_default_model(
         md = select_features(md, recursive_feature_elimination(md.train(), md.names))
     bundle = fit_model(md, model_type)
     bundle.save(spark, os.path.join(output, "bundle"))
-    for name, report in interpretability_reports(spark, md, bundle).items():
+    shap = None
+    if isinstance(bundle.model, BoostedModel):
+        shap_path = os.path.join(output, "tree_shap_values")
+        ex.tree_shap(md.design, bundle.model, bundle.selected).write.parquet(shap_path)
+        shap = spark.read.parquet(shap_path)
+    for name, report in interpretability_reports(spark, md, bundle, shap).items():
         report.coalesce(1).write.option("header", True).csv(os.path.join(output, "reports", name))
     scored = bundle.score_design(md.valid(), extra=(LABEL,)).select(KEY, LABEL, "probability")
     scored.write.parquet(os.path.join(output, "validation"))
@@ -228,24 +248,21 @@ def _cross_validated_auc(
 # --- audit sample -------------------------------------------------------------------------
 
 
-def audit_sample(spark: SparkSession, folder: str, path: str, rows: int = AUDIT_SAMPLE_ROWS) -> DataFrame:
-    """A fixed seeded sample of the labelled feature table, written once and reused on restart."""
-    try:
-        existing = spark.read.parquet(path)
-        existing.schema  # the sample exists
-        return existing
-    except Exception as err:  # the sample does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    features = feature_table(training_spine(spark, folder), history_tables(spark, folder))
-    exact_sample(features, KEY, rows, SEED).write.parquet(path)
+def audit_sample(spark: SparkSession, folder: str, rows: int = AUDIT_SAMPLE_ROWS) -> DataFrame:
+    """A fixed seeded sample of the labelled feature table: drawn once for each version of the input tables, then read again."""
+    made_from = {"inputs": input_versions(spark, folder, FEATURE_INPUTS), "rows": rows, "seed": SEED}
+    found = find_table(spark, "audit-sample", **made_from)
+    if found is not None:
+        return found
+    path = work_folder(spark, "audit-sample")
+    exact_sample(labelled_features_reused(spark, folder).drop("is_validation"), KEY, rows, SEED).write.parquet(path)
+    record_table(spark, "audit-sample", path, **made_from)
     return spark.read.parquet(path)
 
 
 def audit_sample_cache_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit sample for this input folder, kept under the checkpoint root."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return audit_sample(spark, folder, os.path.join(checkpoint_root(spark), f"audit-sample-{tag}"))
+    """The audit sample of this folder's applicants, kept for the next start."""
+    return audit_sample(spark, folder)
 
 
 # --- recursive feature elimination --------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.operators import history_features as hf
 from riskweave.plans.inputs import history_tables, scoring_spine, training_spine
 from riskweave.plans.materialize import written
+from riskweave.plans.modeling import labelled_features
 from riskweave.sources.tables import clean_previous_application_days, load_table
 
 
@@ -69,7 +70,7 @@ def installment_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled applicants with all 96 history features, written for reuse by training, audit and profiling."""
-    return written(hf.feature_table(training_spine(spark, folder), history_tables(spark, folder)), "applicant-features")
+    return labelled_features(spark, folder).drop("is_validation")
 
 
 def scoring_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:

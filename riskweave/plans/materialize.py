@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from riskweave.session import work_folder
 
 
-def written(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
-    """Write `df` as Parquet below the checkpoint root and return the re-read table.
+def write_table(df: DataFrame, name: str, files: int | None = None) -> str:
+    """Write `df` as Parquet below the checkpoint root and return its path.
 
     The table is spread over `spark.sql.shuffle.partitions` files, which a cluster sizes for its data, and never fewer
     than it has cores (or over `files`). So the CPU-heavy work that reads it back (unpivoted statistics,
@@ -23,4 +23,9 @@ def written(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
     path = work_folder(spark, name)
     n = files or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     df.repartition(n).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+def written(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
+    """`write_table`, and the table read back."""
+    return df.sparkSession.read.parquet(write_table(df, name, files))

@@ -26,8 +26,9 @@ from riskweave.operators.models import (
 )
 from riskweave.operators.sampling import exact_sample
 from riskweave.plans.bundle import Bundle
-from riskweave.plans.modeling import KEY, ModelingData, prepare
+from riskweave.plans.modeling import FEATURE_INPUTS, KEY, ModelingData, prepare
 from riskweave.plans.training import fit_model, fit_piecewise_model
+from riskweave.plans.written_tables import input_versions, record_table
 from riskweave.session import work_folder
 from riskweave.sources.tables import load_table
 
@@ -304,6 +305,12 @@ def top_risk_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.select(KEY, "rank", "feature", "impact", direction.alias("direction"), "description")
 
 
+def audit_inputs(spark: SparkSession, folder: str, model_type: str, threshold: float) -> dict:
+    """What an audit table is made from; the glossary counts, since its descriptions are part of it."""
+    inputs = input_versions(spark, folder, (*FEATURE_INPUTS, "feature_dictionary"))
+    return {"inputs": inputs, "model_type": model_type, "threshold": threshold}
+
+
 def applicant_audit_job(spark: SparkSession, folder: str, model_type: str = DEFAULT_MODEL, threshold: float = 0.5) -> DataFrame:
     """Audit rows: score, decision, correctness, segment and the ten strongest drivers, written for lookups.
 
@@ -318,7 +325,8 @@ def applicant_audit_job(spark: SparkSession, folder: str, model_type: str = DEFA
         .withColumn("correct", (F.col("decision") == "Default") == (F.col(LABEL) == 1))
         .select(KEY, "probability", "decision", "correct", "segment", "rank", "feature", "scaled_value", "weight", "impact", "description")
     )
+    made_from = audit_inputs(spark, folder, model_type, threshold)
     path = work_folder(spark, "audit")
     audit.sortWithinPartitions(KEY, "rank").write.option(f"parquet.bloom.filter.enabled#{KEY}", True).parquet(path)
-    md.audits[(model_type, threshold)] = path
+    record_table(spark, "audit", path, **made_from)
     return spark.read.parquet(path)

@@ -19,7 +19,9 @@ from riskweave.operators import preprocess as pp
 from riskweave.operators.history_features import feature_table
 from riskweave.operators.sampling import stratified_split
 from riskweave.plans.inputs import history_tables, training_spine
-from riskweave.plans.materialize import written
+from riskweave.plans.materialize import write_table, written
+from riskweave.plans.written_tables import find_table, input_versions, record_table
+from riskweave.sources.tables import HISTORY_TABLES
 
 KEY = pp.KEY
 LABEL = pp.LABEL
@@ -35,7 +37,6 @@ class ModelingData:
     design: DataFrame  # KEY, LABEL, is_validation, features (vector), written
     selected: list[str] | None = None  # design columns kept by feature selection, if any
     fitted: dict[str, object] = field(default_factory=dict)  # models fitted on this data, by type
-    audits: dict[tuple[str, float], str] = field(default_factory=dict)  # written audit tables, by model type and threshold
 
     @property
     def names(self) -> list[str]:
@@ -48,14 +49,21 @@ class ModelingData:
         return self.design.where(F.col("is_validation"))
 
 
+#: The tables behind the labelled features.
+FEATURE_INPUTS = ("application_train", *HISTORY_TABLES)
+
+
 def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The training feature table with the seeded 15% stratified holdout flag, written once.
+    """The training feature table with the seeded 15% stratified holdout flag, written and recorded for reuse.
 
     The holdout is drawn on the application spine, whose rows are exactly the
     feature table's, so the history rollups run once, for the written table.
     """
+    inputs = input_versions(spark, folder, FEATURE_INPUTS)
     spine = stratified_split(training_spine(spark, folder), KEY, LABEL, VALIDATION_SHARE, SEED)
-    return written(feature_table(spine, history_tables(spark, folder)), "features")
+    path = write_table(feature_table(spine, history_tables(spark, folder)), "features")
+    record_table(spark, "features", path, inputs=inputs)
+    return spark.read.parquet(path)
 
 
 def fit_preprocessing(rows: DataFrame, use_woe: bool = False) -> tuple[pp.FeatureFilterModel, pp.PreprocessorModel]:
@@ -78,33 +86,19 @@ def assemble(df: DataFrame, pre: pp.PreprocessorModel, extra: tuple[str, ...] =
     return assembler.transform(renamed).select(*keep, "features")
 
 
-# Written modelling tables of this application, by input snapshot and options.
+# Fitted modelling data of this application, by input versions and options.
 _PREPARED: dict[tuple, ModelingData] = {}
-_FEATURES: dict[tuple, DataFrame] = {}
 
 
-def _file_version(spark: SparkSession, name: str) -> tuple[str, int, int]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
-    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    return name, status.getLen(), status.getModificationTime()
+def labelled_features_reused(spark: SparkSession, folder: str) -> DataFrame:
+    """`labelled_features` as last written for the same input files, by whichever application; written now if by none."""
+    found = find_table(spark, "features", inputs=input_versions(spark, folder, FEATURE_INPUTS))
+    return labelled_features(spark, folder) if found is None else found
 
 
 def input_snapshot(spark: SparkSession, folder: str) -> tuple:
-    """The input files behind a folder's tables with size and time, so that reuse stops when the inputs change."""
-    from riskweave.plans.inputs import history_tables as tables
-
-    files = []
-    for df in [training_spine(spark, folder), *tables(spark, folder).values()]:
-        files.extend(_file_version(spark, name) for name in sorted(df.inputFiles()))
-    return (spark.sparkContext.applicationId, folder, tuple(files))
-
-
-def labelled_features_reused(spark: SparkSession, folder: str) -> DataFrame:
-    """`labelled_features`, written once per input snapshot in this application and then re-read."""
-    key = input_snapshot(spark, folder)
-    if key not in _FEATURES:
-        _FEATURES[key] = labelled_features(spark, folder)
-    return _FEATURES[key]
+    """This application and the versions of a folder's tables, so that reuse stops when the inputs change."""
+    return (spark.sparkContext.applicationId, folder, *input_versions(spark, folder, FEATURE_INPUTS).items())
 
 
 def prepare(

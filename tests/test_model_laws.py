@@ -137,16 +137,3 @@ def test_patience_keeps_the_peak_before_a_long_plateau():
     curve = [(r, None, 0.7 if r == 20 else 0.9 if r > 89 else 0.6) for r in range(1, 151)]
     assert best_round(curve, 50) == 20
     assert best_round(curve, 80) == 90
-
-
-def test_reuse_ends_when_an_input_file_is_replaced(spark, sf001, tmp_path):
-    import os
-    import shutil
-
-    from riskweave.plans.modeling import input_snapshot
-
-    folder = shutil.copytree(sf001, tmp_path / "tables")
-    before = input_snapshot(spark, str(folder))
-    assert input_snapshot(spark, str(folder)) == before
-    os.utime(folder / "bureau.parquet", (1, 1))
-    assert input_snapshot(spark, str(folder)) != before

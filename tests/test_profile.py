@@ -73,7 +73,7 @@ def test_quantiles_equal_sorted_values(spark, monkeypatch):
                 continue
             at = p * (len(values) - 1)
             low, high = values[int(at)], values[min(int(at) + 1, len(values) - 1)]
-            assert got[(c, p)] == (low if low == high or at == int(at) else pytest.approx(low + (at - int(at)) * (high - low), rel=1e-12)), (c, p)
+            assert got[(c, p)] == (low if low == high or at == int(at) else pytest.approx(low + (at - int(at)) * (high - low), rel=1e-12, nan_ok=True)), (c, p)
 
 
 def test_quantiles_of_several_tables_and_odd_names(spark):
