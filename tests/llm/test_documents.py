@@ -17,10 +17,10 @@ from riskweave.llm.components import connected_components
 from riskweave.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from riskweave.llm.language_id import codewords, fit_languages, identify_languages, language_id_job
 from riskweave.llm.mixing import capped_shares, counts_for_budget, cycling_weight, mix_sources, mixed
-from riskweave.llm.near_duplicates import near_duplicates, without_near_duplicates
+from riskweave.llm.near_duplicates import _sets, crowded_candidates, near_duplicates, without_near_duplicates
 from riskweave.llm.quality import fit_quality, good_documents, grade_documents, rated_documents
 from riskweave.llm.repetition import repetition_rules
-from riskweave.llm.storage import read_documents
+from riskweave.llm.storage import read_documents, saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, kept int"
@@ -102,6 +102,31 @@ def test_near_duplicates_in_a_crowd_just_below_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == expected
 
 
+def stock_documents(n):
+    """Made up for the test: pages of 20 clauses in five variants each; one page in fifty has a copy with another last clause."""
+    draw, texts = random.Random(12), []
+    clauses = [[" ".join(f"c{i}v{v}w{k}" for k in range(10)) for v in range(5)] for i in range(20)]
+    for i in range(n):
+        chosen = [draw.choice(variants) for variants in clauses]
+        texts.append(" ".join(chosen))
+        if i % 50 == 0:
+            texts.append(" ".join([*chosen[:-1], " ".join(f"x{i}_{k}" for k in range(10))]))
+    draw.shuffle(texts)
+    return [(i, text, None, None, 1) for i, text in enumerate(texts)]
+
+
+def test_near_duplicates_among_stock_clauses(spark):
+    assert_near_duplicates(spark, stock_documents(700))
+
+
+def test_stock_clauses_do_not_pair_documents(spark):
+    """Each of 1,600 pages shares clauses with all others; joined on any of them, a fifth of all pairs would be candidates."""
+    docs = spark.createDataFrame(stock_documents(1600), SCHEMA)
+    sets = saved(docs.mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
+    pairs = crowded_candidates(docs.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("group")), sets, 75)
+    assert 32 <= pairs.count() < 1600
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 300)] + [(5, x) for x in range(6, 60)] + [(70, 70), (80, 79), (79, 80)]
     links = spark.createDataFrame(edges, "a long, b long").repartition(7)
