@@ -46,7 +46,7 @@ FIRST_ORDERS = 3
 FILTER_BITS = 1 << 24
 COUNTERS = 1 << 20
 #: Documents that may look at a shingle to be paired by it.
-COMMON = 50
+COMMON = 10
 BANDS, BAND_VALUES = 128, 8
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)

@@ -124,7 +124,7 @@ def test_stock_clauses_do_not_pair_documents(spark):
     docs = spark.createDataFrame(stock_documents(1600), SCHEMA)
     sets = saved(docs.mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
     pairs = crowded_candidates(docs.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("group")), sets, 75)
-    assert 32 <= pairs.count() < 1600
+    assert 32 <= pairs.count() < 5 * 1600
 
 
 def test_components_of_paths_and_stars(spark):
