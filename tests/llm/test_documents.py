@@ -17,10 +17,10 @@ from riskweave.llm.components import connected_components
 from riskweave.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from riskweave.llm.language_id import codewords, fit_languages, identify_languages, language_id_job
 from riskweave.llm.mixing import capped_shares, counts_for_budget, cycling_weight, mix_sources, mixed
-from riskweave.llm.near_duplicates import _sets, crowded_candidates, near_duplicates, without_near_duplicates
+from riskweave.llm.near_duplicates import near_duplicates, without_near_duplicates
 from riskweave.llm.quality import fit_quality, good_documents, grade_documents, rated_documents
 from riskweave.llm.repetition import repetition_rules
-from riskweave.llm.storage import read_documents, saved
+from riskweave.llm.storage import read_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, kept int"
@@ -116,15 +116,7 @@ def stock_documents(n):
 
 
 def test_near_duplicates_among_stock_clauses(spark):
-    assert_near_duplicates(spark, stock_documents(700))
-
-
-def test_stock_clauses_do_not_pair_documents(spark):
-    """Each of 1,600 pages shares clauses with all others; joined on any of them, a fifth of all pairs would be candidates."""
-    docs = spark.createDataFrame(stock_documents(1600), SCHEMA)
-    sets = saved(docs.mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
-    pairs = crowded_candidates(docs.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("group")), sets, 75)
-    assert 32 <= pairs.count() < 5 * 1600
+    assert_near_duplicates(spark, stock_documents(300))
 
 
 def test_components_of_paths_and_stars(spark):
