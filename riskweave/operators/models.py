@@ -9,7 +9,6 @@ work from plain data and stay JVM-side (array expressions) or vectorised
 from __future__ import annotations
 
 import json
-import math
 import os
 from dataclasses import dataclass, field
 
@@ -20,6 +19,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.newton import newton_logistic, newton_logistic_groups
+
 LABEL = "TARGET"
 WEIGHT = "__weight"
 FEATURES = "features"
@@ -65,10 +66,6 @@ def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def logit(p: Column) -> Column:
-    return F.log(p / (F.lit(1.0) - p))
-
-
 def fit_logistic(
     df: DataFrame,
     C: float = 1.0,
@@ -77,24 +74,48 @@ def fit_logistic(
     weight: str = WEIGHT,
     max_iter: int = 100,
     tol: float = 1e-10,
+    start: list[float] | None = None,
 ) -> LinearEquation:
     """Minimise sum_i w_i logloss_i + ||b||^2 / (2C), the intercept penalised too when asked.
 
     Solved by distributed Newton steps (see `riskweave.operators.newton`):
     the same minimiser as Spark's `LogisticRegression` with
     regParam = 1 / (C * sum_w) and standardisation off, but reached in a
-    dozen passes instead of hundreds of L-BFGS iterations.
+    dozen passes instead of hundreds of L-BFGS iterations, fewer from a near `start` (intercept last).
     """
-    from riskweave.operators.newton import newton_logistic
-
     data = df.select(FEATURES, label, weight).persist()
     try:
-        coef, intercept = newton_logistic(data, FEATURES, label, weight, 1.0 / C, penalize_intercept, max_iter, tol)
+        coef, intercept = newton_logistic(data, FEATURES, label, weight, 1.0 / C, penalize_intercept, max_iter, tol, start)
     finally:
         data.unpersist()
     return LinearEquation([float(x) for x in coef], intercept)
 
 
+def fit_logistic_groups(
+    df: DataFrame, group: str, C: float = 1.0, penalize_intercept: bool = False, label: str = LABEL, weight: str = WEIGHT
+) -> dict[int, LinearEquation]:
+    """`fit_logistic` on the rows of each value of `group` (a few dozen at most), all in the same passes over the data."""
+    data = df.select(FEATURES, label, weight, group).persist()
+    try:
+        fits = newton_logistic_groups(data, FEATURES, label, weight, group, 1.0 / C, penalize_intercept)
+    finally:
+        data.unpersist()
+    return {g: LinearEquation([float(x) for x in coef], intercept) for g, (coef, intercept) in fits.items()}
+
+
+def with_group_weights(df: DataFrame, group: str, label: str = LABEL, out: str = WEIGHT) -> DataFrame:
+    """Rows of the groups that hold both classes, with balanced class weights worked out within each group."""
+    counts: dict[int, dict[int, int]] = {}
+    for r in df.groupBy(group, label).count().collect():
+        counts.setdefault(r[0], {})[int(r[1])] = int(r[2])
+    weight = F.lit(None).cast("double")
+    for g, by_class in counts.items():
+        if len(by_class) == 2:
+            for c, w in balanced_weights(by_class).items():
+                weight = F.when((F.col(group) == F.lit(g)) & (F.col(label) == F.lit(c)), F.lit(w)).otherwise(weight)
+    return df.withColumn(out, weight).where(F.col(out).isNotNull())
+
+
 # --- tree node tables ---------------------------------------------------------------------
 
 
@@ -229,19 +250,10 @@ class PiecewiseModel:
 def fit_piecewise(
     df: DataFrame, nodes: list[Node], fallback: LinearEquation, C: float = 0.1, label: str = LABEL
 ) -> PiecewiseModel:
-    """One logistic equation per leaf holding both classes, rebalanced within the leaf, intercept penalised."""
-    leaf = leaf_expression(nodes, F.col(FEATURES))
-    routed = df.withColumn("__leaf", leaf)
-    counts: dict[int, dict[int, int]] = {}
-    for r in routed.groupBy("__leaf", label).count().collect():
-        counts.setdefault(int(r["__leaf"]), {})[int(r[label])] = int(r["count"])
-    leaves = {}
-    for lf, cc in sorted(counts.items()):
-        if len([k for k, v in cc.items() if v > 0]) < 2:
-            continue
-        part = with_weights(routed.where(F.col("__leaf") == lf), balanced_weights(cc), label)
-        leaves[lf] = fit_logistic(part, C=C, penalize_intercept=True, label=label)
-    return PiecewiseModel(nodes, leaves, fallback)
+    """One logistic equation per leaf holding both classes, rebalanced within the leaf, intercept penalised; all fitted in one go."""
+    routed = df.withColumn("__leaf", leaf_expression(nodes, F.col(FEATURES)))
+    leaves = fit_logistic_groups(with_group_weights(routed, "__leaf", label), "__leaf", C, penalize_intercept=True, label=label)
+    return PiecewiseModel(nodes, dict(sorted(leaves.items())), fallback)
 
 
 # --- boosted trees ------------------------------------------------------------------------
@@ -253,7 +265,7 @@ class BoostedModel:
     weights: list[float]
     rounds: int  # trees kept after early stopping
     feature_count: int
-    curve: list[tuple[int, float, float]] = field(default_factory=list)
+    curve: list[tuple[int, float | None, float | None]] = field(default_factory=list)  # round, training and validation AUC
 
     def arrays(self):
         """Flat node arrays for vectorised evaluation: per tree, per node id."""
@@ -331,7 +343,3 @@ def nodes_from(d) -> list[Node]:
 
 def equation_from(d) -> LinearEquation:
     return LinearEquation(d["coefficients"], d["intercept"])
-
-
-def margin_to_probability(m: float) -> float:
-    return 1.0 / (1.0 + math.exp(-m))

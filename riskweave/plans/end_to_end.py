@@ -4,22 +4,29 @@ explanation reports, the audit sample and recursive feature elimination."""
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+from statistics import mean, stdev
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import explain as ex
+from riskweave.operators import preprocess as pp
 from riskweave.operators.history_features import feature_table
-from riskweave.operators.metrics import auc_value
+from riskweave.operators.metrics import auc_value, grouped_auc
 from riskweave.operators.models import (
     FEATURES,
     LABEL,
     BoostedModel,
     PiecewiseModel,
     fit_logistic,
+    fit_logistic_groups,
     impurity_importances,
+    with_group_weights,
 )
 from riskweave.operators.sampling import exact_sample, stratified_folds, stratified_split
 from riskweave.plans.bundle import Bundle, check_model_type
@@ -35,7 +42,16 @@ from riskweave.plans.modeling import (
     labelled_features_reused,
     prepare,
 )
-from riskweave.plans.training import fit_boosted_model, fit_logistic_model, fit_model, fit_piecewise_model, weighted
+from riskweave.plans.training import (
+    BOOST_DEPTH,
+    BOOST_RATE,
+    LOGISTIC_C,
+    fit_boosted_model,
+    fit_logistic_model,
+    fit_model,
+    fit_piecewise_model,
+    weighted,
+)
 from riskweave.plans.written_tables import find_table, input_versions, record_table
 from riskweave.session import work_folder
 
@@ -45,6 +61,8 @@ RFE_TARGET = 250
 RFE_STEP = 0.1
 RFE_C = 0.1
 SEED = 42
+#: Model fits of one search that share the cluster at a time.
+CONCURRENT_FITS = 4
 
 
 # --- reports by model type ----------------------------------------------------------------
@@ -212,37 +230,112 @@ def compare_three_models_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(results, "model string, validation_auc double")
 
 
+@dataclass
+class Folds:
+    """Written designs for cross-validation: the rows once for each fold left out, with preprocessing learned without that fold."""
+
+    designs: DataFrame  # left_out, fold, key, label, is_validation (null in the fold left out), features
+    fitted: dict[int, tuple[pp.FeatureFilterModel, pp.PreprocessorModel]]
+
+    def rest(self, k: int | None = None) -> DataFrame:
+        """Rows to learn from, without fold `k`, or for all folds."""
+        rows = self.designs.where("fold <> left_out")
+        return rows if k is None else rows.where(F.col("left_out") == k)
+
+    def aucs(self, model_type: str, models: dict[int, object]) -> list[tuple[int, int, int, float | None]]:
+        """(fold, rows, positives, AUC) of each fold under the model that was fitted without it; no AUC where there is none."""
+        held = self.designs.where("fold = left_out")
+        scored = []
+        for k, model in models.items():
+            bundle = Bundle(model_type, *self.fitted[k], self.fitted[k][1].feature_names, model)
+            scored.append(bundle.score_design(held.where(F.col("fold") == k), extra=(LABEL, "fold")).select(LABEL, "fold", "probability"))
+        aucs = {}
+        if scored:
+            aucs = {r["fold"]: r["auc"] for r in grouped_auc(reduce(DataFrame.union, scored), "fold", "probability", LABEL).collect()}
+        sizes = held.groupBy("fold").agg(F.count(F.lit(1)), F.sum(F.col(LABEL).cast("bigint"))).collect()
+        found = {k: (n, positives) for k, n, positives in sizes}
+        return [(k, *found.get(k, (0, 0)), aucs.get(k)) for k in self.fitted]
+
+
+def cross_validation_folds(spark: SparkSession, folder: str, folds: int = 5) -> Folds:
+    """Stratified folds of the labelled applicants; the rows beside each fold have a stratified holdout for early stopping."""
+    spine = stratified_folds(training_spine(spark, folder), KEY, LABEL, folds, SEED)
+    features = written(feature_table(spine, history_tables(spark, folder)), "folds")
+    fitted, parts = {}, []
+    for k in range(1, folds + 1):
+        ff, pre = fitted[k] = fit_preprocessing(features.where(F.col("fold") != k))
+        design = assemble(ff.transform(features), pre, extra=("fold",))
+        rest = stratified_split(design.where(F.col("fold") != k), KEY, LABEL, VALIDATION_SHARE, SEED)
+        both = rest.unionByName(design.where(F.col("fold") == k), allowMissingColumns=True)
+        parts.append(both.withColumn("left_out", F.lit(k)))
+    return Folds(written(reduce(DataFrame.unionByName, parts), "fold-designs"), fitted)
+
+
+FOLD_SCHEMA = "fold int, rows bigint, positives bigint, auc double"
+
+
 def cross_validated_auc_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
-    """Stratified k-fold AUC of the logistic baseline; preprocessing and model fitted without the held-out fold."""
-    return _cross_validated_auc(spark, folder, "logistic", fit_logistic_model, folds)
+    """Stratified k-fold AUC of the logistic baseline; preprocessing and model fitted without the held-out fold.
+
+    All folds are fitted in the same passes. A fold whose other folds lack a class has no AUC.
+    """
+    data = cross_validation_folds(spark, folder, folds)
+    models = fit_logistic_groups(with_group_weights(data.rest(), "left_out"), "left_out", LOGISTIC_C)
+    return spark.createDataFrame(data.aucs("logistic", models), FOLD_SCHEMA)
+
+
+def _boosted_fold_aucs(data: Folds, settings: list[tuple[int, float]]) -> dict[tuple[int, float], list]:
+    """Fold AUCs of the boosted model for each (depth, rate). All fits are independent Spark jobs, a few of them at a time."""
+
+    def fit(task):
+        (depth, rate), k = task
+        return fit_boosted_model(data.rest(k), max_depth=depth, rate=rate)
+
+    tasks = [(setting, k) for setting in settings for k in data.fitted]
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        models = dict(zip(tasks, pool.map(fit, tasks)))
+    return {s: data.aucs("boosted", {k: models[s, k] for k in data.fitted}) for s in settings}
 
 
 def cross_validated_auc_boosted_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """The same for the boosted model; early stopping watches a stratified part of the other folds."""
+    default = (BOOST_DEPTH, BOOST_RATE)
+    aucs = _boosted_fold_aucs(cross_validation_folds(spark, folder, folds), [default])[default]
+    return spark.createDataFrame(aucs, FOLD_SCHEMA)
 
-    def fit(rest: DataFrame) -> BoostedModel:
-        return fit_boosted_model(written(stratified_split(rest, KEY, LABEL, VALIDATION_SHARE, SEED), "fold-design"))
-
-    return _cross_validated_auc(spark, folder, "boosted", fit, folds)
 
+def tune_boosted_model(
+    spark: SparkSession,
+    folder: str,
+    depths: Sequence[int] = (2, 3),
+    rates: Sequence[float] = (0.05, BOOST_RATE),
+    folds: int = 5,
+) -> tuple[DataFrame, str]:
+    """Search tree depth and learning rate by cross-validation, then fit the best pair on the usual training part and save its bundle.
 
-def _cross_validated_auc(
-    spark: SparkSession, folder: str, model_type: str, fit: Callable[[DataFrame], object], folds: int
-) -> DataFrame:
-    spine = stratified_folds(training_spine(spark, folder), KEY, LABEL, folds, SEED)
-    features = written(feature_table(spine, history_tables(spark, folder)), "folds")
+    Returns the report (max_depth, learning_rate, mean_auc, sd_auc, is_best) and the folder of the bundle. Every pair is measured on the
+    same folds; folds without an AUC are left out. Ties go to the smaller depth, then to the smaller rate.
+    """
+    settings = sorted({(d, r) for d in depths for r in rates})
+    found = _boosted_fold_aucs(cross_validation_folds(spark, folder, folds), settings)
     rows = []
-    for k in range(1, folds + 1):
-        fit_rows = features.where(F.col("fold") != k)
-        ff, pre = fit_preprocessing(fit_rows)
-        design = assemble(ff.transform(features), pre, extra=("fold",)).persist()
-        model = fit(design.where(F.col("fold") != k))
-        bundle = Bundle(model_type, ff, pre, pre.feature_names, model)
-        held = bundle.score_design(design.where(F.col("fold") == k), extra=(LABEL,))
-        stats = held.agg(F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("positives")).first()
-        rows.append((k, int(stats["rows"]), int(stats["positives"] or 0), auc_value(held, "probability", LABEL)))
-        design.unpersist()
-    return spark.createDataFrame(rows, "fold int, rows bigint, positives bigint, auc double")
+    for setting in settings:
+        aucs = [auc for *_, auc in found[setting] if auc is not None]
+        rows.append((*setting, mean(aucs) if aucs else None, stdev(aucs) if len(aucs) > 1 else None))
+    best = max(rows, key=lambda r: (-1.0 if r[2] is None else r[2], -r[0], -r[1]))
+    md = prepare(spark, folder)
+    model = fit_boosted_model(md.design, max_depth=best[0], rate=best[1])
+    path = work_folder(spark, "tuned-bundle")
+    Bundle("boosted", md.feature_filter, md.preprocessor, md.names, model).save(spark, path)
+    report = spark.createDataFrame(
+        [(*r, r is best) for r in rows], "max_depth int, learning_rate double, mean_auc double, sd_auc double, is_best boolean"
+    )
+    return report, path
+
+
+def tune_boosted_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold AUCs of four depths and learning rates of the boosted model; the best one is fitted and saved."""
+    return tune_boosted_model(spark, folder)[0]
 
 
 # --- audit sample -------------------------------------------------------------------------
@@ -276,15 +369,18 @@ def recursive_feature_elimination(
     per_round = max(1, int(step * len(names)))
     active = list(range(len(names)))
     dropped_rounds: list[list[int]] = []
+    start = None  # each fit starts from the solution of the one before, without the columns dropped since
     while len(active) > target:
         sliced = data.select(
             array_to_vector(F.array(*[F.col("__x")[i] for i in active])).alias(FEATURES), LABEL, "__weight"
         )
-        coef = fit_logistic(sliced, C=C).coefficients
+        equation = fit_logistic(sliced, C=C, start=start)
+        coef = equation.coefficients
         n_drop = min(per_round, len(active) - target)
         order = sorted(range(len(active)), key=lambda j: (abs(coef[j]), names[active[j]]))
         drop = {active[j] for j in order[:n_drop]}
         dropped_rounds.append(sorted(drop))
+        start = [c for i, c in zip(active, coef) if i not in drop] + [equation.intercept]
         active = [i for i in active if i not in drop]
     data.unpersist()
     ranking = {names[i]: 1 for i in active}

@@ -27,7 +27,7 @@ from riskweave.operators.models import (
 from riskweave.operators.sampling import exact_sample
 from riskweave.plans.bundle import Bundle
 from riskweave.plans.modeling import FEATURE_INPUTS, KEY, ModelingData, prepare
-from riskweave.plans.training import fit_model, fit_piecewise_model
+from riskweave.plans.training import fit_model, fit_piecewise_model, learning_curve
 from riskweave.plans.written_tables import input_versions, record_table
 from riskweave.session import work_folder
 from riskweave.sources.tables import load_table
@@ -229,8 +229,8 @@ def boosted_tree_default_model_job(spark: SparkSession, folder: str) -> DataFram
 
 def boosting_learning_curve_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train and validation AUC per boosting round, and the round kept."""
-    _, bm = _boosted(spark, folder)
-    rows = [(r, t, v, r == bm.rounds) for r, t, v in bm.curve]
+    md, bm = _boosted(spark, folder)
+    rows = [(r, t, v, r == bm.rounds) for r, t, v in learning_curve(md.design, bm)]
     return spark.createDataFrame(rows, "round int, train_auc double, valid_auc double, is_best boolean")
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from riskweave.operators.models import (
     LABEL,
     BoostedModel,
     LinearEquation,
+    Node,
     PiecewiseModel,
     balanced_weights,
     class_counts,
@@ -25,7 +27,8 @@ from riskweave.operators.models import (
     with_weights,
 )
 from riskweave.plans.bundle import Bundle, check_model_type
-from riskweave.plans.modeling import KEY, ModelingData
+from riskweave.plans.materialize import written
+from riskweave.plans.modeling import ModelingData
 from riskweave.session import work_folder
 
 # Settings of the default models.
@@ -59,38 +62,44 @@ def fit_piecewise_model(
     return fit_piecewise(train, nodes, fallback, C=C)
 
 
-def _staged_scores(design: DataFrame, trees, weights, split_col: str) -> DataFrame:
-    """(round, score, label, split) for every row and round, from Arrow batches."""
-    model = BoostedModel(trees, weights, len(trees), 0)
-    arrays = model.arrays()
-    rounds = np.arange(1, len(trees) + 1, dtype=np.int32)
+def _scored_rounds(rows: DataFrame, trees, weights) -> DataFrame:
+    """`rows` (label, x, margin) with `scores`: the log-odds after each of the given trees, starting from `margin`."""
+    arrays = BoostedModel(trees, weights, len(trees), 0).arrays()
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["x"].to_numpy())
-            staged = staged_log_odds(x, arrays)
-            n = len(pdf)
-            yield pd.DataFrame(
-                {
-                    "round": np.tile(rounds, n),
-                    "score": staged.reshape(-1),
-                    "y": np.repeat(pdf[LABEL].to_numpy(), len(rounds)),
-                    "split": np.repeat(pdf[split_col].to_numpy(), len(rounds)),
-                }
-            )
-
-    src = design.select(LABEL, split_col, vector_to_array(F.col(FEATURES)).alias("x"))
-    return src.mapInPandas(run, "round int, score double, y int, split boolean")
-
-
-def learning_curve(design: DataFrame, trees, weights, split_col: str = "is_validation") -> list[tuple[int, float, float]]:
-    """Exact train and validation AUC after each round."""
-    staged = _staged_scores(design, trees, weights, split_col)
-    tagged = staged.withColumn("grp", F.col("round") * 2 + F.col("split").cast("int"))
-    aucs = {r["grp"]: r["auc"] for r in grouped_auc(tagged, "grp", "score", "y").collect()}
-    return [(r, aucs.get(2 * r), aucs.get(2 * r + 1)) for r in range(1, len(trees) + 1)]
+            if not pdf.empty:
+                staged = staged_log_odds(np.stack(pdf["x"].to_numpy()), arrays)
+                yield pdf.assign(scores=list(staged + pdf["margin"].to_numpy()[:, None]))
+
+    return rows.mapInPandas(run, f"{LABEL} int, x array<double>, margin double, scores array<double>")
+
+
+def _round_aucs(scored: DataFrame, first: int) -> dict[int, float | None]:
+    """Exact AUC after each round; `scores` begins with round `first`."""
+    cells = scored.select(LABEL, F.posexplode("scores").alias("place", "score"))
+    return {first + r["place"]: r["auc"] for r in grouped_auc(cells, "place", "score", LABEL).collect()}
+
+
+def _unscored(design: DataFrame) -> DataFrame:
+    return design.select(F.col(LABEL).cast("int").alias(LABEL), vector_to_array(F.col(FEATURES)).alias("x"), F.lit(0.0).alias("margin"))
+
+
+def _same_tree(a: list[Node], b: list[Node]) -> bool:
+    """Whether two trees split alike and predict the same but for rounding."""
+    return len(a) == len(b) and all(
+        (m.id, m.left, m.right, m.feature, m.threshold) == (n.id, n.left, n.right, n.feature, n.threshold)
+        and math.isclose(m.prediction, n.prediction, rel_tol=1e-6, abs_tol=1e-9)
+        for m, n in zip(a, b)
+    )
+
+
+def learning_curve(design: DataFrame, model: BoostedModel, split_col: str = "is_validation") -> list[tuple[int, float, float]]:
+    """The model's curve with the training AUC of each of its rounds: (round, training AUC, validation AUC)."""
+    rounds = len(model.curve)
+    scored = _scored_rounds(_unscored(design.where(~F.col(split_col))), model.trees[:rounds], model.weights[:rounds])
+    aucs = _round_aucs(scored, 1)
+    return [(r, aucs.get(r), valid) for r, _, valid in model.curve]
 
 
 def best_round(curve, patience: int = BOOST_PATIENCE) -> int:
@@ -110,28 +119,38 @@ def fit_boosted_model(
     max_rounds: int = BOOST_MAX_ROUNDS,
     patience: int = BOOST_PATIENCE,
     first_budget: int = BOOST_FIRST_BUDGET,
+    max_depth: int = BOOST_DEPTH,
+    rate: float = BOOST_RATE,
 ) -> BoostedModel:
     """Boosted trees with early stopping on validation AUC: stop `patience` rounds after the best, keep the best.
 
     Spark's booster has no patience rule, so the ensemble is grown with a
     budget that doubles until the best round is followed by `patience`
     rounds (or the cap is reached); the curve is cut there and the model
-    keeps the best round's trees.
+    keeps the best round's trees. The validation rows keep their scores
+    between budgets, so that each round is scored once. The curve holds no
+    training AUC, which takes no part in stopping; `learning_curve` adds it.
     """
     train = weighted(design.where(~F.col(split_col)))
+    held = _unscored(design.where(F.col(split_col)))
     n_features = len(design.first()[FEATURES]) if design.first() else 0
     budget = min(first_budget, max_rounds)
+    rows, trees, valid = held, [], {}
     while True:
-        trees, weights = fit_gbt(
-            train, work_folder(design.sparkSession, "boosted"), budget, BOOST_RATE, BOOST_DEPTH, BOOST_FEATURE_FRACTION
-        )
-        curve = learning_curve(design, trees, weights, split_col)
-        best = best_round(curve, patience)
+        grown, weights = fit_gbt(train, work_folder(design.sparkSession, "boosted"), budget, rate, max_depth, BOOST_FEATURE_FRACTION)
+        if not all(map(_same_tree, trees, grown)):  # the larger ensemble took another course: score it from its first tree
+            rows, trees, valid = held, [], {}
+        new = slice(len(trees), len(grown))
+        scored = written(_scored_rounds(rows, grown[new], weights[new]), "boosting-rounds")
+        valid |= _round_aucs(scored, len(trees) + 1)
+        trees = trees + grown[new]
+        best = best_round([(r, None, valid.get(r)) for r in range(1, len(trees) + 1)], patience)
         if best + patience <= len(trees) or len(trees) >= max_rounds or len(trees) < budget:
             break
+        rows = scored.select(LABEL, "x", F.element_at("scores", -1).alias("margin"))
         budget = min(max_rounds, max(2 * budget, best + patience))
     stop = min(len(trees), best + patience, max_rounds)
-    return BoostedModel(trees, weights, best, n_features, curve[:stop])
+    return BoostedModel(trees, weights, best, n_features, [(r, None, valid.get(r)) for r in range(1, stop + 1)])
 
 
 def fit_model(md: ModelingData, model_type: str, reuse: bool = True) -> Bundle:

@@ -137,3 +137,23 @@ def test_patience_keeps_the_peak_before_a_long_plateau():
     curve = [(r, None, 0.7 if r == 20 else 0.9 if r > 89 else 0.6) for r in range(1, 151)]
     assert best_round(curve, 50) == 20
     assert best_round(curve, 80) == 90
+
+
+def test_each_round_is_scored_once_and_right(spark, monkeypatch):
+    from riskweave.operators.models import staged_log_odds
+    from riskweave.plans import training
+
+    design, X, y = _design(spark)
+    valid = np.array([r[0] for r in design.orderBy("SK_ID_CURR").select("is_validation").collect()])
+    scored, real = [], training._scored_rounds
+    monkeypatch.setattr(training, "_scored_rounds", lambda rows, trees, weights: scored.append(len(trees)) or real(rows, trees, weights))
+    model = fit_boosted_model(design, max_rounds=40, patience=40, first_budget=10)
+    assert scored == [10, 30]  # the second budget only scores its new trees
+    curve = training.learning_curve(design, model)
+    staged = staged_log_odds(X, BoostedModel(model.trees, model.weights, 40, 5).arrays())
+    for r, train_auc, valid_auc in curve:
+        for auc, part in ((train_auc, ~valid), (valid_auc, valid)):
+            good, bad = staged[part & (y == 0), r - 1], staged[part & (y == 1), r - 1]
+            difference = np.round(bad[:, None] - good, 9)
+            assert auc == pytest.approx(((difference > 0) + 0.5 * (difference == 0)).mean(), abs=2e-3)
+    assert len(curve) == 40

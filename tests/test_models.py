@@ -209,3 +209,34 @@ def test_newton_does_not_depend_on_the_block_size(spark, monkeypatch):
     monkeypatch.setattr(newton, "BLOCK", 5)
     b = newton.newton_logistic(df, "features", "TARGET", "w", 1.0)
     assert np.allclose(a[0], b[0], atol=1e-10) and abs(a[1] - b[1]) < 1e-10
+
+
+def test_groups_share_their_passes(spark, monkeypatch):
+    from riskweave.operators import newton
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for group, width in ((1, 2), (2, 4), (7, 3)):  # vectors of different length
+        for x in rng.normal(size=(150, width)) * group:
+            rows.append((group, Vectors.dense(x), int(rng.random() < 1 / (1 + np.exp(-x[0]))), float(rng.integers(1, 4))))
+    df = spark.createDataFrame(rows, ["g", "features", "TARGET", "w"]).repartition(5)
+    passes, real = [], newton._pass
+    monkeypatch.setattr(newton, "_pass", lambda data, betas: passes.append(sorted(betas)) or real(data, betas))
+    options = ("features", "TARGET", "w")
+    together = newton.newton_logistic_groups(df, *options, "g", 0.5)
+    shared = len(passes)
+    assert sorted(together) == [1, 2, 7]
+    alone = []
+    for g, (coefficients, intercept) in together.items():
+        passes.clear()
+        expected = newton.newton_logistic(df.where(F.col("g") == g), *options, 0.5)
+        alone.append(len(passes))
+        assert np.allclose(coefficients, expected[0], atol=1e-9) and intercept == pytest.approx(expected[1], abs=1e-9)
+    assert shared == max(alone)
+
+    passes.clear()
+    start = [*expected[0], expected[1]]
+    again = newton.newton_logistic(df.where("g = 7"), *options, 0.5, start=start)
+    assert np.allclose(again[0], expected[0], atol=1e-9) and len(passes) <= 3 < max(alone)
+    with pytest.raises(ValueError):
+        newton.newton_logistic(df.where("g = 5"), *options, 0.5)
