@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators.quantiles import exact_quantiles
@@ -16,29 +16,35 @@ def _c(name: str):
     return F.col(f"`{name}`")
 
 
+def decile_cuts(df: DataFrame, columns: list[str]) -> dict[str, list[float]]:
+    """Per column, the distinct interpolated 10th..90th percentiles; none for a column without values."""
+    q = exact_quantiles(df, columns, DECILE_CUTS)
+    return {c: sorted({q[(c, p)] for p in DECILE_CUTS if q[(c, p)] is not None}) for c in columns}
+
+
+def bin_number(column: str, cuts: list[float]) -> Column:
+    """0 for null, else k for values above cut k-1 and at most cut k."""
+    x = _c(column).cast("double")
+    expr = F.lit(len(cuts) + 1)
+    for k in range(len(cuts), 0, -1):
+        expr = F.when(x <= F.lit(cuts[k - 1]), F.lit(k)).otherwise(expr)
+    return F.when(x.isNull(), F.lit(0)).otherwise(expr)
+
+
 def numeric_woe_bins(df: DataFrame, columns: list[str], label: str = "TARGET") -> DataFrame:
     """Per (column, non-empty bin): bounds, positives, negatives, woe; per column iv and keep.
 
-    Cut points are the distinct interpolated 10th..90th percentiles; bin 0
-    holds nulls, bin k holds values above cut k-1 and at most cut k. One pass
+    Bins are those of `bin_number` at the `decile_cuts`. One pass
     counts every (column, bin, label) cell with map-side combining.
     """
     spark = df.sparkSession
-    q = exact_quantiles(df, columns, DECILE_CUTS)
-    cuts = {c: sorted({q[(c, p)] for p in DECILE_CUTS if q[(c, p)] is not None}) for c in columns}
+    cuts = decile_cuts(df, columns)
     totals = df.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N")).first()
     P, N = int(totals["P"]), int(totals["N"])
 
-    def bin_expr(c: str):
-        x = _c(c).cast("double")
-        expr = F.lit(len(cuts[c]) + 1)
-        for k in range(len(cuts[c]), 0, -1):
-            expr = F.when(x <= F.lit(cuts[c][k - 1]), F.lit(k)).otherwise(expr)
-        return F.when(x.isNull(), F.lit(0)).otherwise(expr)
-
     long = df.select(
         F.col(label).alias("__y"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), bin_expr(c).alias("bin")) for c in columns])).alias("e"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), bin_number(c, cuts[c]).alias("bin")) for c in columns])).alias("e"),
     )
     counts = long.groupBy("e.column_name", "e.bin").agg(
         F.count_if(F.col("__y") == 1).alias("pos"), F.count_if(F.col("__y") == 0).alias("neg")
