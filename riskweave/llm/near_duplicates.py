@@ -10,7 +10,10 @@ from its own words, so it takes all 64 orders to find most of them. Every candid
 
 A document is crowded if more others than `NEIGHBOURS` stand on one side of it with a common prefix of `LEAST_DEPTH` values, so that
 some of them are not compared. Crowded documents also go through an exact join: with shingles sorted from rare to frequent, two
-sets that are similar enough share one among the first of both, and a passage that many share comes last.
+sets that are similar enough share one among the first of both, and a passage that many share comes last. Documents put together from
+stock clauses have no rare shingles: where documents would meet more than `COMMON` of other groups at a shingle, they are compared
+if one of `BANDS` bands of further hash values agrees instead. Of pairs just similar enough that misses about one in a million, and documents that
+share a few clauses don't meet.
 
 Candidates of the forest are confirmed in two steps. The nearest neighbours of the first orders join most of each group; after that, only
 candidates between different groups are left to confirm, so that large groups don't move their texts again and again.
@@ -42,8 +45,12 @@ CROWDED = NEIGHBOURS + 1
 FIRST_ORDERS = 3
 FILTER_BITS = 1 << 24
 COUNTERS = 1 << 20
+#: Documents of other groups that a document may meet at a shingle, on average, for them to be paired by it.
+COMMON = 10
+BANDS, BAND_VALUES = 128, 8
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+_BAND_FACTORS = mix(np.arange(1000, 1000 + BANDS * BAND_VALUES, dtype=np.uint64)) | np.uint64(1)
 _SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -162,6 +169,19 @@ def likely_rows(texts: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFr
     return found.where(f"getbit(bits, cast({bit.format(key)} as int)) = 1").select(texts.columns)
 
 
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash for each band of a document's signature under `BANDS * BAND_VALUES` hash functions."""
+    for batch in batches:
+        keys, lists = [], batch.column("shingles")
+        for shingles in np.split(lists.flatten().to_numpy().view(np.uint64), np.cumsum(np.diff(lists.offsets.to_numpy()))[:-1]):
+            least = np.full(len(_BAND_FACTORS), np.iinfo(np.uint64).max)
+            for start in range(0, len(shingles), 512):
+                least = np.minimum(least, (shingles[start : start + 512, None] * _BAND_FACTORS).min(0))
+            bands = mix(least.reshape(BANDS, BAND_VALUES) * _FACTORS[:BAND_VALUES]).sum(1)
+            keys.append(mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "bands"])
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets have at least `percent` of their union in common."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -173,12 +193,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def crowded_candidates(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a < b) from different groups of `groups` (id, group) that can have `percent` of their union in common, and few others.
+    """Pairs (a < b) from different groups of `groups` (id, group) that can have `percent` of their union in common, and few others.
 
     Shingles have one order for all sets: by how often their counter was met, then by value. If the first common shingle of two sets
     has `left` shingles from it on in one of them, they share no more than `left`. That bounds the size of the other set, and a shingle
     whose bound is below all sizes that are similar enough needs no look. The smaller set of a pair looks at fewer still, since the
-    bound has to reach its own size; so a passage that makes up too little of all its documents never pairs them.
+    bound has to reach its own size; so a passage that makes up too little of all its documents never pairs them. Documents that
+    would meet more than `COMMON` of other groups at a shingle are paired by bands.
     """
     sets = likely_rows(sets, groups)
     counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
@@ -203,13 +224,23 @@ def crowded_candidates(groups: DataFrame, sets: DataFrame, percent: int) -> Data
     looks = saved(looks.select("id", "group", "size", "shingle", bound.alias("bound")), "rare-shingles")
 
     short = F.col("bound") >= percent * F.col("size")
-    across = looks.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(short).alias("short"))
-    across = across.where("short and low < high").select(F.col("shingle").alias("id"))
-    looks = likely_rows(looks, across, "shingle")
-    smaller, larger = looks.where(short).alias("x"), looks.alias("y")
-    fits = f"x.group <> y.group and x.size <= y.size and {percent} * y.size <= x.bound and {percent} * x.size <= y.bound"
-    pairs = smaller.join(larger, F.expr(f"x.shingle = y.shingle and {fits}"))
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    met = looks.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), F.max(short).alias("short")).groupBy("shingle")
+    met = met.agg(F.count("n").alias("groups"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"), F.max("short").alias("short"))
+    partners = F.col("n") - F.col("own") / F.col("n")  # documents of other groups that one of these meets, on average
+    met = saved(met.where("short and groups > 1").select(F.col("shingle").alias("id"), partners.alias("partners")), "met-shingles")
+    by_shingle = likely_rows(looks, met.where(F.col("partners") <= COMMON), "shingle")
+    by_shingle = by_shingle.join(met.where(F.col("partners") <= COMMON).select(F.col("id").alias("shingle")), "shingle", "left_semi")
+    smaller, larger = by_shingle.where(short).alias("x"), by_shingle.alias("y")
+    sizes = f"x.group <> y.group and x.size <= y.size and {percent} * y.size <= 100 * x.size"
+    fits = f"{percent} * y.size <= x.bound and {percent} * x.size <= y.bound"
+    pairs = smaller.join(larger, F.expr(f"x.shingle = y.shingle and {sizes} and {fits}")).select("x.id", F.col("y.id").alias("other"))
+
+    common = met.where(F.col("partners") > COMMON).select(F.col("id").alias("shingle"))
+    stock = saved(looks.join(common, "shingle", "left_semi").select("id", "group", "size").distinct(), "stock-documents")
+    bands = likely_rows(sets, stock).mapInArrow(_bands, "doc_id long, bands array<long>").join(stock, F.col("doc_id") == F.col("id"))
+    bands = saved(bands.select("id", "group", "size", F.explode("bands").alias("band")), "bands")
+    alike = bands.alias("x").join(bands.alias("y"), F.expr(f"x.band = y.band and {sizes}")).select("x.id", F.col("y.id").alias("other"))
+    return pairs.union(alike).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
