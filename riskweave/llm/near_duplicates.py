@@ -231,15 +231,16 @@ def crowded_candidates(groups: DataFrame, sets: DataFrame, percent: int) -> Data
     by_shingle = likely_rows(looks, met.where(F.col("partners") <= COMMON), "shingle")
     by_shingle = by_shingle.join(met.where(F.col("partners") <= COMMON).select(F.col("id").alias("shingle")), "shingle", "left_semi")
     smaller, larger = by_shingle.where(short).alias("x"), by_shingle.alias("y")
-    sizes = f"x.group <> y.group and x.size <= y.size and {percent} * y.size <= 100 * x.size"
-    fits = f"{percent} * y.size <= x.bound and {percent} * x.size <= y.bound"
-    pairs = smaller.join(larger, F.expr(f"x.shingle = y.shingle and {sizes} and {fits}")).select("x.id", F.col("y.id").alias("other"))
+    fits = f"x.group <> y.group and x.size <= y.size and {percent} * y.size <= x.bound and {percent} * x.size <= y.bound"
+    pairs = smaller.join(larger, F.expr(f"x.shingle = y.shingle and {fits}")).select("x.id", F.col("y.id").alias("other"))
 
     common = met.where(F.col("partners") > COMMON).select(F.col("id").alias("shingle"))
-    stock = saved(looks.join(common, "shingle", "left_semi").select("id", "group", "size").distinct(), "stock-documents")
+    # Two such documents that no other shingle pairs have a common one first, so the greatest bound of each has to reach the other's size.
+    stock = looks.join(common, "shingle", "left_semi").groupBy("id", "group", "size").agg(F.max("bound").alias("bound"))
+    stock = saved(stock, "stock-documents")
     bands = likely_rows(sets, stock).mapInArrow(_bands, "doc_id long, bands array<long>").join(stock, F.col("doc_id") == F.col("id"))
-    bands = saved(bands.select("id", "group", "size", F.explode("bands").alias("band")), "bands")
-    alike = bands.alias("x").join(bands.alias("y"), F.expr(f"x.band = y.band and {sizes}")).select("x.id", F.col("y.id").alias("other"))
+    bands = saved(bands.select("id", "group", "size", "bound", F.explode("bands").alias("band")), "bands")
+    alike = bands.alias("x").join(bands.alias("y"), F.expr(f"x.band = y.band and {fits}")).select("x.id", F.col("y.id").alias("other"))
     return pairs.union(alike).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
