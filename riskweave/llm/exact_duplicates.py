@@ -2,7 +2,8 @@
 
 Only narrow rows are grouped. The full hash is worked out where the text is read, since
 moving texts to their groups would cost far more than hashing them; it travels
-only for documents that still share length and beginning with another one.
+only for documents that still share length and beginning with another one. Groups are written before documents look
+them up: Spark then knows their size and can split the many copies of one text between tasks.
 """
 
 from __future__ import annotations
@@ -38,11 +39,11 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     groups = marks
     for level in (["n_bytes"], ["n_bytes", "prefix_hash"]):
         shared = groups.groupBy(level).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(level)
-        groups = groups.join(shared, level, "left_semi")
+        groups = groups.join(saved(shared, "shared-marks"), level, "left_semi")
     keys = ["n_bytes", "prefix_hash", "full_hash"]
     groups = groups.groupBy(keys).agg(F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
     keep_id = F.coalesce("last", "doc_id")
-    return marks.join(groups, keys, "left").select(
+    return marks.join(saved(groups, "equal-texts"), keys, "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
