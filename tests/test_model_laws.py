@@ -157,3 +157,17 @@ def test_each_round_is_scored_once_and_right(spark, monkeypatch):
             difference = np.round(bad[:, None] - good, 9)
             assert auc == pytest.approx(((difference > 0) + 0.5 * (difference == 0)).mean(), abs=2e-3)
     assert len(curve) == 40
+
+
+def test_a_rising_curve_is_not_fitted_again_for_every_budget(spark, monkeypatch):
+    from riskweave.plans import training
+
+    rows, _, _ = _design(spark)
+    learned = rows.withColumn("is_validation", F.lit(False))
+    design = learned.unionByName(rows.withColumn("is_validation", F.lit(True)))  # the same rows held out: each round does better
+    budgets, real = [], training.fit_gbt
+    monkeypatch.setattr(training, "fit_gbt", lambda train, path, rounds, *rest: budgets.append(rounds) or real(train, path, rounds, *rest))
+    model = fit_boosted_model(design, max_rounds=60, patience=5, first_budget=6)
+    assert budgets == [6, 60]
+    assert model.rounds == training.best_round(model.curve, 5)
+    assert len(model.curve) == min(60, model.rounds + 5)
