@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ WORD_BUCKETS = 1 << 20
 RATED_ROWS = 20_000
 FEATURES = 1024
 LEAST_DOCUMENTS = 5
+#: Features of documents that a round of the fit looks at together.
+SLICE_ENTRIES = 200_000
 STEM_BYTES = (4, 5)
 
 _STEPS = np.array([0.002, 0.01, 0.03, 0.08, 0.15, 0.3, 0.6])
@@ -73,13 +74,17 @@ class QualityModel:
 
 
 def fit_cumulative_link(
-    row: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_features: int, top: int, penalty: float = 1e-4, rounds: int = 300
+    lengths: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_features: int, top: int, penalty: float = 1e-4, rounds: int = 300
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the likelihood of grades 0 to `top`, by Adam on all rows.
 
-    P(grade <= k) = sigmoid(threshold k - worth); entries (row, feature) are the features that each row has.
+    P(grade <= k) = sigmoid(threshold k - worth). `feature` has the features of all rows in a row, `lengths` says how many each has.
+    A round goes through them in slices, so that it needs little memory besides `feature` itself.
     """
     n = len(grade)
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    edges = np.unique([0, *np.searchsorted(ends, np.arange(SLICE_ENTRIES, ends[-1], SLICE_ENTRIES)), n])
+    slices = [(slice(i, j), feature[ends[i] : ends[j]]) for i, j in zip(edges, edges[1:])]
     below = np.cumsum(np.bincount(grade, minlength=top + 1))[:-1] / n
     first = np.log((below + 1e-3) / (1 - below + 1e-3))
     values = np.concatenate([np.zeros(n_features), first[:1], np.log(np.maximum(np.diff(first), 1e-2))])
@@ -88,16 +93,18 @@ def fit_cumulative_link(
     for t in range(1, rounds + 1):
         weights, gaps = values[:n_features], np.exp(values[n_features + 1 :])
         thresholds = values[n_features] + np.concatenate([[0], np.cumsum(gaps)])
-        worth = np.bincount(row, weights[feature], minlength=n)
+        worth = np.concatenate(
+            [np.bincount(np.repeat(np.arange(k.stop - k.start), lengths[k]), weights[own], k.stop - k.start) for k, own in slices]
+        )
         upper = np.where(grade == top, 1.0, _sigmoid(thresholds[high] - worth))
         lower = np.where(grade == 0, 0.0, _sigmoid(thresholds[low] - worth))
         chance = np.maximum(upper - lower, 1e-12)
         d_upper, d_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         by_threshold = np.bincount(low, d_lower, minlength=top) - np.bincount(high, d_upper, minlength=top)
         tail = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.concatenate(
-            [np.bincount(feature, (d_upper - d_lower)[row], minlength=n_features), tail[:1], tail[1:] * gaps]
-        ) / n
+        by_row = d_upper - d_lower
+        by_feature = sum(np.bincount(own, np.repeat(by_row[k], lengths[k]), n_features) for k, own in slices)
+        slope = np.concatenate([by_feature, tail[:1], tail[1:] * gaps]) / n
         slope[:n_features] += penalty * weights
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
@@ -143,14 +150,15 @@ def fit_quality(rated: DataFrame, grades: int = GRADES) -> QualityModel:
                 at = np.minimum(np.searchsorted(features, numbers), len(features) - 1)
                 found = features[at] == numbers
                 order = np.argsort(document[found], kind="stable")
-                ends = np.concatenate([[0], np.cumsum(np.bincount(document[found], minlength=len(texts.lengths)))])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[found][order], pa.int32()))
-                yield pa.RecordBatch.from_arrays([texts.rows.column("grade"), lists], ["grade", "features"])
-
-    rows: pd.DataFrame = rated.select("text", "grade").mapInArrow(entries, "grade int, features array<int>").toPandas()
-    lengths = rows["features"].map(len).to_numpy()
-    row, feature = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows["features"].to_list()).astype(np.int64)
-    return QualityModel(features, *fit_cumulative_link(row, feature, rows["grade"].to_numpy(np.int64), len(features), grades - 1))
+                lengths = np.bincount(document[found], minlength=len(texts.lengths))
+                own = np.split(at[found][order].astype("<u2"), np.cumsum(lengths)[:-1])
+                yield pa.RecordBatch.from_arrays([texts.rows.column("grade"), pa.array([x.tobytes() for x in own], pa.binary())], ["grade", "features"])
+
+    rows = rated.select("text", "grade").mapInArrow(entries, "grade int, features binary").collect()
+    feature = np.frombuffer(b"".join(r.features for r in rows), "<u2")
+    lengths, grade = np.array([len(r.features) // 2 for r in rows]), np.array([r.grade for r in rows])
+    del rows
+    return QualityModel(features, *fit_cumulative_link(lengths, feature, grade, len(features), grades - 1))
 
 
 def rated_documents(documents: DataFrame, labels: DataFrame, most_rows: int = RATED_ROWS) -> DataFrame:
