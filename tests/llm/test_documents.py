@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.llm import quality
 from riskweave.llm.chat import conversation_digests
 from riskweave.llm.components import connected_components
 from riskweave.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
@@ -249,3 +251,18 @@ def test_conversations_are_restored(spark):
     assert {i: r.turns_sha256 for i, r in got.items()} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
     assert (got[1].loss_chars, got[1].loss_sha256) == (len(marks), hashlib.sha256(marks.encode()).hexdigest())
     assert [got[i].valid for i in (1, 2, 3)] == [True, False, False]
+
+
+def test_grades_are_fitted_in_slices_with_little_memory(monkeypatch):
+    rng = np.random.default_rng(3)
+    lengths, grade = rng.integers(0, 400, 2_000), rng.integers(0, 3, 2_000)
+    feature = rng.integers(0, 50, lengths.sum()).astype("<u2")
+    whole = quality.fit_cumulative_link(lengths, feature, grade, 50, 2, rounds=20)
+    monkeypatch.setattr(quality, "SLICE_ENTRIES", 10_000)
+    tracemalloc.start()
+    sliced = quality.fit_cumulative_link(lengths, feature, grade, 50, 2, rounds=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(feature)  # less than one 64-bit number for each feature of each document
+    for a, b in zip(whole, sliced):
+        assert np.allclose(a, b, atol=1e-9)
