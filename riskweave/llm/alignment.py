@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,9 @@ class WordAligner(dict):
             bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.left_lengths, self.right_lengths = (np.array([len(x) for x in table]) for table in (self.left_bytes, self.right_bytes))
+        # Each id in decimal with what may follow it: the next token of its own side, or the end of its side of the group.
+        self.spelled = [f"{i}{end}" for table, last in ((self.left_bytes, "|"), (self.right_bytes, ";")) for end in (",", last) for i in range(len(table))]
         self.space = self.right.piece_to_id(SPACE_MARK)
         # White space before which no piece goes on, so that words are encoded alike alone and in a text.
         inner = "".join(piece.lstrip(SPACE_MARK) for piece in pieces)
@@ -130,7 +134,7 @@ class WordAligner(dict):
 
     def add(self, words: list[str]) -> None:
         """Align words that are not known yet."""
-        left = [x.ids for x in self.left.encode_batch(words, add_special_tokens=False)]
+        left = [x.ids for x in self.left.encode_batch_fast(words, add_special_tokens=False)]
         # The piece tokenizer puts a space before each text: here it is the word's own, or a token of its own to be left out.
         bare = self.right.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
         right = [ids[w[0] != " " :] if w != " " else [self.space] for w, ids in zip(words, bare)]
@@ -144,24 +148,27 @@ class WordAligner(dict):
                 self[word] = None
         if not known:
             return
-        a, b = [i for _, ids, _ in known for i in ids], [i for _, _, ids in known for i in ids]
-        shared = overlaps(np.array([len(self.left_bytes[i]) for i in a]), np.array([len(self.right_bytes[i]) for i in b]))
-        group_a, group_b = groups(shared, len(b))
+        a, b = (np.fromiter(chain.from_iterable(word[side] for word in known), np.int64) for side in (1, 2))
+        group_a, group_b = groups(overlaps(self.left_lengths[a], self.right_lengths[b]), len(b))
         links = group_links(group_a, group_b)
-        pairs = np.array(a)[links.rows] << 32 | np.array(b)[links.columns]
-        starts_a, starts_b = (np.searchsorted(g, np.arange(group_a[-1] + 2)).tolist() for g in (group_a, group_b))
-        a, b = list(map(str, a)), list(map(str, b))
-        spelled = [
-            ",".join(a[i:k]) + "|" + ",".join(b[j:m]) for i, k, j, m in zip(starts_a, starts_a[1:], starts_b, starts_b[1:])
-        ]
+        pairs = a[links.rows] << 32 | b[links.columns]
+        spelled = self._spelled(a, b, group_a, group_b)
         at_a = at_b = group = 0
         for word, ids_a, ids_b in known:
             next_a, next_b = at_a + len(ids_a), at_b + len(ids_b)
             next_group = int(group_a[next_a - 1]) + 1
             own = pairs[links.offsets[at_a] : links.offsets[next_a]].tobytes()
-            self[word] = (len(ids_a), len(ids_b), next_group - group, own, ";".join(spelled[group:next_group]))
+            self[word] = (len(ids_a), len(ids_b), next_group - group, own, "".join(spelled[at_a + at_b : next_a + next_b])[:-1])
             at_a, at_b, group = next_a, next_b, next_group
 
+    def _spelled(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
+        """All tokens in decimal with the mark that follows each, group by group, left ones first."""
+        ends_a, ends_b = (np.diff(group, append=group[-1] + 1) > 0 for group in (group_a, group_b))
+        n_left, n_right = len(self.left_bytes), len(self.right_bytes)
+        places = np.concatenate([a + n_left * ends_a, 2 * n_left + b + n_right * ends_b])
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        return list(map(self.spelled.__getitem__, places[order].tolist()))
+
     def documents(self, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, str]]:
         """Left tokens, right tokens, groups, id pairs of all links, and the hash of the groups, for each text."""
         if len(self) > KEPT_WORDS:
