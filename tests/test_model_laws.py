@@ -171,3 +171,14 @@ def test_a_rising_curve_is_not_fitted_again_for_every_budget(spark, monkeypatch)
     assert budgets == [6, 60]
     assert model.rounds == training.best_round(model.curve, 5)
     assert len(model.curve) == min(60, model.rounds + 5)
+
+
+def test_the_booster_deals_its_rows_to_no_more_tasks_than_help(spark, monkeypatch):
+    from riskweave.plans import training
+
+    assert [training.booster_tasks(n, 12) for n in (0, 600, 60_000, 600_000, 3_600_000)] == [1, 1, 3, 12, 36]
+    design, _, _ = _design(spark)
+    tasks, real = [], training.fit_gbt
+    monkeypatch.setattr(training, "fit_gbt", lambda train, *rest: tasks.append(train.rdd.getNumPartitions()) or real(train, *rest))
+    fit_boosted_model(design.repartition(40), max_rounds=2)
+    assert tasks == [1]
