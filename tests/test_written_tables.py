@@ -17,7 +17,7 @@ KEY = "SK_ID_CURR"
 
 @pytest.fixture
 def folder(sf001, tmp_path):
-    return str(shutil.copytree(sf001, tmp_path / "tables"))
+    return str(shutil.copytree(sf001, tmp_path / "tables", copy_function=shutil.copyfile))  # writable, unlike the originals
 
 
 def rows(df):
