@@ -182,3 +182,21 @@ def test_the_booster_deals_its_rows_to_no_more_tasks_than_help(spark, monkeypatc
     monkeypatch.setattr(training, "fit_gbt", lambda train, *rest: tasks.append(train.rdd.getNumPartitions()) or real(train, *rest))
     fit_boosted_model(design.repartition(40), max_rounds=2)
     assert tasks == [1]
+
+
+def test_round_aucs_are_exact_when_a_round_is_cut_into_ranges(spark, monkeypatch):
+    from riskweave.plans import training
+
+    rng = np.random.default_rng(8)
+    scores = np.round(rng.normal(size=(700, 3)), 1)  # many ties
+    label = (rng.random(700) < 0.2).astype(int)
+    rows = [(int(y) if i else None, [float(v) for v in s]) for i, (y, s) in enumerate(zip(label, scores))]
+    scored = spark.createDataFrame(rows, "TARGET int, scores array<double>").repartition(5)
+    monkeypatch.setattr(training, "RANKED_ROWS", 60)
+    got = training._round_aucs(scored, 11, len(rows))
+    assert sorted(got) == [11, 12, 13]
+    for place in range(3):
+        good, bad = (scores[1:, place][label[1:] == y] for y in (0, 1))
+        difference = bad[:, None] - good
+        assert got[11 + place] == pytest.approx(((difference > 0) + 0.5 * (difference == 0)).mean(), abs=1e-12)
+    assert training._round_aucs(scored.where("TARGET = 0"), 1, len(rows)) == {1: None, 2: None, 3: None}
