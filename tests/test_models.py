@@ -240,3 +240,16 @@ def test_groups_share_their_passes(spark, monkeypatch):
     assert np.allclose(again[0], expected[0], atol=1e-9) and len(passes) <= 3 < max(alone)
     with pytest.raises(ValueError):
         newton.newton_logistic(df.where("g = 5"), *options, 0.5)
+
+
+def test_newton_does_not_depend_on_the_rows_held_at_once(spark, monkeypatch):
+    from riskweave.operators import newton
+
+    rng = np.random.default_rng(6)
+    rows = [(g, Vectors.dense(x), int(rng.random() < 0.4), 1.0) for g in (1, 2) for x in rng.normal(size=(150, 1 + g))]
+    df = spark.createDataFrame(rows, ["g", "features", "TARGET", "w"]).repartition(3)
+    whole = newton.newton_logistic_groups(df, "features", "TARGET", "w", "g", 1.0)
+    monkeypatch.setattr(newton, "ROWS_AT_ONCE", 7)
+    parts = newton.newton_logistic_groups(df, "features", "TARGET", "w", "g", 1.0)
+    for g in (1, 2):
+        assert np.allclose(whole[g][0], parts[g][0], atol=1e-10) and abs(whole[g][1] - parts[g][1]) < 1e-10
