@@ -253,3 +253,22 @@ def test_newton_does_not_depend_on_the_rows_held_at_once(spark, monkeypatch):
     parts = newton.newton_logistic_groups(df, "features", "TARGET", "w", "g", 1.0)
     for g in (1, 2):
         assert np.allclose(whole[g][0], parts[g][0], atol=1e-10) and abs(whole[g][1] - parts[g][1]) < 1e-10
+
+
+def test_counting_for_quantiles_holds_one_column_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from riskweave.operators import quantiles
+
+    columns, rows = 60, 20_000
+    values = np.random.default_rng(9).integers(0, 9, rows).astype(float)
+    batch = pa.RecordBatch.from_arrays([pa.array(values)] * columns, [f"c{i}" for i in range(columns)])
+    count = quantiles._counted([(i, i, -(2**63), 2**63 - 1, quantiles.FIRST_SHIFT) for i in range(columns)])
+    tracemalloc.start()
+    found = sum(sum(bins.column("n").to_pylist()) for bins in count(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == columns * rows
+    assert peak < columns * rows * 8 / 4
