@@ -200,3 +200,25 @@ def test_round_aucs_are_exact_when_a_round_is_cut_into_ranges(spark, monkeypatch
         difference = bad[:, None] - good
         assert got[11 + place] == pytest.approx(((difference > 0) + 0.5 * (difference == 0)).mean(), abs=1e-12)
     assert training._round_aucs(scored.where("TARGET = 0"), 1, len(rows)) == {1: None, 2: None, 3: None}
+
+
+def test_boosted_trees_equal_sparks_and_can_be_continued(spark):
+    """With all columns for every tree, on values few enough that both boosters cut between all of them."""
+    from riskweave.operators.boosting import grow_boosted_trees
+    from riskweave.operators.models import class_counts, fit_gbt, staged_log_odds
+
+    rng = np.random.default_rng(3)
+    X = np.column_stack([rng.integers(0, most, 600) for most in (20, 2, 12, 2, 30)]).astype(float)
+    y = (rng.random(600) < 1 / (1 + np.exp(2 - X[:, 0] / 5 - X[:, 1] + X[:, 4] / 15))).astype(int)
+    rows = spark.createDataFrame([(i, int(t), Vectors.dense(x)) for i, (x, t) in enumerate(zip(X, y))], ["SK_ID_CURR", "TARGET", "features"])
+    rows = with_weights(rows, balanced_weights(class_counts(rows)))
+
+    def grown(part, rounds, *earlier):
+        return grow_boosted_trees(part, work_folder(spark, "test-boosted"), rounds, 0.085, 3, 1.0, *earlier)
+
+    trees, weights = grown(rows.repartition(3), 6)
+    expected = fit_gbt(rows, work_folder(spark, "test-gbt"), 6, feature_fraction=1.0)
+    log_odds, wanted = (staged_log_odds(X, BoostedModel(t, w, 6, 5).arrays()) for t, w in ((trees, weights), expected))
+    assert np.allclose(log_odds, wanted, atol=1e-9)
+    # in other partitions, and in two goes: the very same trees
+    assert grown(rows.repartition(2), 6, grown(rows.coalesce(1), 2)[0]) == (trees, weights)
